@@ -62,15 +62,19 @@ class TypedColumn:
 
 
 def typed_projection(df: DataFrame, spec: Sequence[TypedColumn],
-                     null_tokens: Sequence[str] | None = None) -> DataFrame:
-    """Select each spec column cast from its source; optional null tokens first."""
+                     null_tokens: Sequence[str] | None = None,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Select each spec column cast from its source; optional null tokens first.
+
+    Columns named in ``keep`` are carried through unchanged after the spec.
+    """
     cols = []
     for c in spec:
         src = F.col(c.from_column or c.name)
         if null_tokens is not None:
             src = nullify_tokens(src, null_tokens)
         cols.append(cast_text(src, c.type_name).alias(c.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(k) for k in keep])
 
 
 def compile_mapping(mapping_rows: Sequence[dict]) -> list[tuple[str, Column]]:

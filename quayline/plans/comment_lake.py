@@ -166,9 +166,9 @@ def raw_to_enriched(spark: SparkSession, tables_dir: str,
 
 # --- enriched -> model ----------------------------------------------------
 
-def model_rows(landed: DataFrame, ctx: RunContext) -> DataFrame:
+def model_rows(landed: DataFrame, ctx: RunContext, keep: Sequence[str] = ()) -> DataFrame:
     """Typed model rows with audit stamps (null tokens first become NULL)."""
-    typed_df = typed.typed_projection(landed, MODEL_SPEC, NULL_TOKENS)
+    typed_df = typed.typed_projection(landed, MODEL_SPEC, NULL_TOKENS, keep)
     run_ts = F.lit(ctx.run_time).cast("timestamp_ntz")
     return typed_df.withColumns({"insert_dt": run_ts, "insert_user": F.lit(ctx.job_name),
                                  "update_dt": run_ts, "update_user": F.lit(ctx.job_name)})
@@ -177,6 +177,17 @@ def model_rows(landed: DataFrame, ctx: RunContext) -> DataFrame:
 _SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
                 "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType()}
 
+def typed_with_order_text(landed: DataFrame) -> DataFrame:
+    """Typed model rows of landed comments plus ``updated_text``, the raw update text.
+
+    Streams that keep the newest row per id order versions by load and then
+    by this text, as landed.
+    """
+    with_load = (landed.withColumn("load_id", load_id_from_path("file_path"))
+                 .withColumn("updated_text", F.col("updated_at")))
+    return model_rows(with_load, RunContext(job_name="enriched_to_model"), keep=["updated_text"])
+
+
 MODEL_SCHEMA = T.StructType(
     [T.StructField(c.name, _SPARK_TYPES[typed.warehouse_type_to_spark(c.type_name)])
      for c in MODEL_SPEC]
