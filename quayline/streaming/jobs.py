@@ -66,7 +66,8 @@ def landing_to_raw_stream(landed: DataFrame, raw_path: str, audit_path: str, che
     def write(batch: DataFrame, batch_id: int) -> None:
         started = lake.now_text()
         target = f"{raw_path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").partitionBy("load_id").parquet(target)
+        batch.hint("rebalance", "load_id").write.mode("overwrite").partitionBy("load_id") \
+            .parquet(target)
         spark = batch.sparkSession
         per_file = (spark.read.parquet(target).groupBy("source_file", "load_id")
                     .agg(F.count(F.lit(1)).alias("row_count")))
