@@ -77,3 +77,43 @@ def url_extension(url: str | Column) -> Column:
     path = F.substring_index(col_of(url), "?", 1)
     last = F.substring_index(path, ".", -1)
     return F.when(path.contains("."), F.concat(F.lit("."), last))
+
+
+def flatten_to_text(c: str | Column) -> Column:
+    """A value rendered as plain text: lists read ``a, b``; brackets, quotes and
+    non-breaking spaces removed."""
+    x = col_of(c)
+    return F.translate(x, "[]\"' ", "")
+
+
+def list_to_text(c: str | Column) -> Column:
+    """An array of values as ``a, b`` text (NULL elements skipped)."""
+    return F.array_join(F.transform(col_of(c), lambda v: v.cast("string")), ", ")
+
+
+def list_to_json(c: str | Column) -> Column:
+    """An array as a JSON array of strings, e.g. ``["1","2"]``."""
+    return F.to_json(F.transform(col_of(c), lambda v: v.cast("string")))
+
+
+def default_if_empty(c: str | Column, default: str = "0") -> Column:
+    """``default`` when the text is empty or NULL, else the text."""
+    return F.coalesce(F.nullif(col_of(c).cast("string"), F.lit("")), F.lit(default))
+
+
+def millis_to_seconds(c: str | Column) -> Column:
+    """Milliseconds to whole seconds, truncated; 0 or NULL gives NULL."""
+    ms = col_of(c)
+    return F.when(ms != 0, F.floor(ms / 1000)).cast("bigint")
+
+
+def feed_url(url: str | Column) -> Column:
+    """A feed link without its query string."""
+    return F.substring_index(col_of(url), "?", 1)
+
+
+def feed_type(url: str | Column, markers: tuple[str, str]) -> Column:
+    """1 or 2 by which marker the URL contains (first wins); otherwise NULL."""
+    u = col_of(url)
+    return (F.when(u.contains(markers[0]), F.lit(1))
+            .when(u.contains(markers[1]), F.lit(2)).otherwise(F.lit(None).cast("int")))
