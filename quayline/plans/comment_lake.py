@@ -491,3 +491,10 @@ SELECT id, content_id, type, user_id, openid, comment, zan, status, approver_id,
        regexp_extract(file_path, '(?:/|load_id=)([0-9]{14})/', 1) AS load_id
 FROM landed_comments
 """
+
+
+def quarantined_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed comment rows the enriched layer quarantines, with the rules each fails."""
+    raw = raw_rows(spark, tables_dir)
+    checked = quality.with_failures(raw, enriched_rules())
+    return checked.where(F.size("failed_rules") > 0)

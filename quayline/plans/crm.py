@@ -407,3 +407,9 @@ def backfill_windows(spark: SparkSession, tables_dir: str, start: str | None = N
     return (windows.join(counts, "window_no", "left")
             .select("window_no", "window_start", "window_end",
                     F.coalesce(F.col("calls"), F.lit(0)).cast("bigint").alias("calls")))
+
+
+def organizations_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest normalized version of each organization (update time, then load)."""
+    return dedup.latest_per_key(normalize_organizations(spark, tables_dir), ["id"],
+                                ["update_time", "load_id"])

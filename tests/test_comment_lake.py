@@ -171,3 +171,12 @@ def test_export_validation_reasons(spark, data_root):
                         | (F.char_length("comment") > 32000)).count()
     assert len(got) == n_bad
     assert re and pd
+
+
+def test_quarantined_rows_carry_reasons(spark, data_root):
+    tables = f"{data_root}/odd"
+    q = job.quarantined_comments(spark, tables)
+    raw = job.raw_rows(spark, tables)
+    valid, _ = quality.split(raw, job.enriched_rules())
+    assert q.count() + valid.count() == raw.count()
+    assert q.where(F.size("failed_rules") == 0).count() == 0

@@ -172,3 +172,13 @@ def test_visit_union_counts(spark, data_root):
                              "('meeting', 'chat', 'phone')").fetchone()[0]
     u = crm.visit_feed_union(spark, tables)
     assert u.count() == n and u.columns == crm.VISIT_UNION_COLUMNS
+
+
+def test_organizations_latest_brute_force(spark, data_root):
+    tables = f"{data_root}/odd"
+    want = dict(duck(tables).execute(
+        "SELECT id, max((updateTime, load_id)) FROM organizations GROUP BY 1").fetchall())
+    got = crm.organizations_latest(spark, tables).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert (r.update_time, r.load_id) == tuple(want[r.id])
