@@ -73,3 +73,8 @@ def scalar_label(field: Column) -> Column:
 
 def empty_to_null(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, arr)
+
+
+def last_element(arr: str | Column) -> Column:
+    """The last element of a nested list (NULL for an empty or NULL list)."""
+    return F.try_element_at(col_of(arr), F.lit(-1))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quayline.context import RunContext
 from quayline.functions.text import NULL_TOKENS, load_id_from_path, parse_datetime
-from quayline.operators import conform, dedup, quality, typed
+from quayline.operators import compare, conform, dedup, quality, typed
 from quayline.session import work_dir
 from quayline.sinks import lake
 from quayline.sources.tables import read_table
@@ -379,33 +379,17 @@ def load_row_compare(spark: SparkSession, tables_dir: str,
     """Ids added, removed or changed between the state at ``cutoff`` and now.
 
     Each state is the row of an id's latest load (up to the cutoff, or
-    overall).  The two states are unioned and compared per id in one
-    aggregation, instead of a full outer join.
+    overall), picked in one aggregation per id; the states are then compared
+    key by key.
     """
     landed = landed_with_load(spark, tables_dir)
     cols = COMMENT_COLUMNS[1:]
 
-    def state(df: DataFrame, side: str) -> DataFrame:
-        latest = dedup.latest_per_key(df.select("id", "load_id", *cols), ["id"], ["load_id"])
-        norm = [F.nullif(F.col(c), F.lit("")).alias(c) for c in cols]
-        return latest.select("id", F.lit(side).alias("side"), F.struct(*norm).alias("v"))
-
-    both = state(landed.where(F.col("load_id") <= cutoff), "a").unionByName(state(landed, "b"))
-    per_id = both.groupBy("id").agg(
-        F.max(F.when(F.col("side") == "a", F.col("v"))).alias("a"),
-        F.max(F.when(F.col("side") == "b", F.col("v"))).alias("b"),
-        F.max(F.col("side") == "a").alias("has_a"),
-        F.max(F.col("side") == "b").alias("has_b"))
-    changed = F.array_compact(F.array(*[
-        F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in cols]))
-    status = (F.when(~F.col("has_b"), F.lit("only_a"))
-              .when(~F.col("has_a"), F.lit("only_b"))
-              .when(F.size(changed) > 0, F.lit("changed")))
-    empty = F.array().cast("array<string>")
-    return (per_id.select("id", status.alias("status"),
-                          F.when(status == "changed", changed).otherwise(empty)
-                          .alias("changed_columns"))
-            .where(F.col("status").isNotNull()))
+    def state(df: DataFrame) -> DataFrame:
+        return dedup.latest_per_key(df.select("id", "load_id", *cols), ["id"], ["load_id"])
+
+    return compare.compare_states(state(landed.where(F.col("load_id") <= cutoff)),
+                                  state(landed), "id", cols)
 
 
 LOAD_AUDIT_COUNTS_SQL = """

@@ -145,13 +145,18 @@ def _zip_members(pattern: str, encoding: str, header: bool, quote: str, escape:
 def read_zip_members(spark: SparkSession, path: str, pattern: str, schema: T.StructType,
                      sep: str = ",", quote: str = '"', escape: str | None = "\\",
                      encoding: str = "utf-8", header: bool = True,
-                     options: dict | None = None) -> DataFrame:
-    """Typed rows from the archive members whose names fully match ``pattern``."""
+                     options: dict | None = None, with_archive: bool = False) -> DataFrame:
+    """Typed rows from the archive members whose names fully match ``pattern``.
+
+    ``with_archive`` adds ``file_path``, the archive each row came from.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
              .option("recursiveFileLookup", True).load(path).select("path", "content"))
     records = files.mapInPandas(_zip_members(pattern, encoding, header, quote, escape),
                                 "archive string, member string, record string")
-    return records.select(*parse_records(records, "record", schema, sep, quote, escape, options))
+    extra = [F.col("archive").alias("file_path")] if with_archive else []
+    return records.select(*parse_records(records, "record", schema, sep, quote, escape, options),
+                          *extra)
 
 
 # --- xlsx workbooks --------------------------------------------------------------
@@ -241,7 +246,7 @@ def _workbook_rows(sheet: str, skip_rows: int, columns: Sequence[str]):
 
 
 def read_excel(spark: SparkSession, path: str, sheet: str, skip_rows: int,
-               schema: T.StructType) -> DataFrame:
+               schema: T.StructType, with_file: bool = False) -> DataFrame:
     """Rows of ``sheet`` across many ``.xlsx`` workbooks, chosen columns typed.
 
     ``skip_rows`` banner rows precede the header row; columns are found by
@@ -261,4 +266,6 @@ def read_excel(spark: SparkSession, path: str, sheet: str, skip_rows: int,
         elif not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
         typed.append(c.alias(f.name))
+    if with_file:
+        typed.append(F.col("file_path"))
     return rows.select(*typed)
