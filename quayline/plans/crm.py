@@ -23,6 +23,8 @@ from quayline.operators import dedup
 from quayline.sources.tables import read_table
 
 DEFAULT_RUN_INSTANT = "2025-01-01T00:00:00Z"
+# corp_id given to contacts without a company.
+NO_COMPANY = "0"
 BUSINESS_ZONE = "Asia/Shanghai"
 
 
@@ -65,7 +67,7 @@ def normalize_contacts_df(contacts: DataFrame) -> DataFrame:
     return contacts.select(
         F.col("externalUserId").alias("external_user_id"),
         F.col("name"),
-        F.when(F.col("corpId").isNull() | (F.col("corpId") == ""), F.lit("0"))
+        F.when(F.col("corpId").isNull() | (F.col("corpId") == ""), F.lit(NO_COMPANY))
         .otherwise(F.col("corpId")).alias("corp_id"),
         F.col("gender"),
         lk.value_label("gender", lk.GENDER_LABELS).alias("gender_label"),
@@ -167,10 +169,17 @@ def contact_company_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest_orgs = dedup.latest_per_key(orgs, ["id"], ["update_time", "load_id"])
     company = latest_orgs.select(F.col("id").alias("corp_id"), "corp_name", "size_band",
                                  "industry_label", "province", "city")
-    return (contacts.select("external_user_id", "corp_id")
-            .join(company, "corp_id", "left")
-            .select("external_user_id", "corp_id", "corp_name", "size_band", "industry_label",
-                    "province", "city"))
+    out_cols = ["external_user_id", "corp_id", "corp_name", "size_band", "industry_label",
+                "province", "city"]
+    keyed = contacts.select("external_user_id", "corp_id")
+    # Contacts without a company all carry corp_id '0', which names no company;
+    # they bypass the join instead of forming one hot join key.
+    with_company = (keyed.where(F.col("corp_id") != NO_COMPANY)
+                    .join(company.where(F.col("corp_id") != NO_COMPANY), "corp_id", "left"))
+    without = keyed.where(F.col("corp_id") == NO_COMPANY).select(
+        *[F.col(c) if c in keyed.columns else F.lit(None).cast("string").alias(c)
+          for c in out_cols])
+    return with_company.select(*out_cols).unionByName(without)
 
 
 # --- visits -----------------------------------------------------------------

@@ -182,3 +182,17 @@ def test_organizations_latest_brute_force(spark, data_root):
     assert len(got) == len(want)
     for r in got:
         assert (r.update_time, r.load_id) == tuple(want[r.id])
+
+
+def test_company_profile_brute_force(spark, data_root):
+    tables = f"{data_root}/odd"
+    latest_contacts = {r.externalUserId: (r.corpId if r.corpId not in (None, "") else "0")
+                       for r in crm.contacts_latest(spark, tables).collect()}
+    orgs = {r.id: r for r in crm.organizations_latest(spark, tables).collect()}
+    got = {r.external_user_id: r for r in crm.contact_company_profile(spark, tables).collect()}
+    assert set(got) == set(latest_contacts)
+    for uid, corp in latest_contacts.items():
+        org = orgs.get(corp) if corp != "0" else None
+        assert got[uid].corp_id == corp
+        assert got[uid].corp_name == (org.corp_name if org else None)
+        assert got[uid].size_band == (org.size_band if org else None)
