@@ -81,8 +81,9 @@ def compile_mapping(mapping_rows: Sequence[dict]) -> list[tuple[str, Column]]:
     """Columns of a model load from active column-mapping rows.
 
     Rows are taken in ``column_sequence`` order; a source name containing
-    ``derive`` is computed from ``derive_desc`` as a SQL expression.  Mapped
-    columns come first, then derived ones.  The mapping is a small
+    ``derive`` is computed from ``derive_desc`` as a SQL expression (NULL when
+    the mapping gives no expression).  Mapped columns come first, then derived
+    ones.  The mapping is a small
     configuration table collected on the driver, never the data.
     """
     rows = sorted(mapping_rows, key=lambda r: r["column_sequence"])
@@ -91,7 +92,11 @@ def compile_mapping(mapping_rows: Sequence[dict]) -> list[tuple[str, Column]]:
         target = r["target_column_name"]
         st = warehouse_type_to_spark(r["target_data_type"])
         if "derive" in r["source_column_name"]:
-            expr = F.expr(r["derive_desc"])
+            desc = r.get("derive_desc")
+            if desc is None or not str(desc).strip():
+                derived.append((target, F.lit(None).cast(st)))
+                continue
+            expr = F.expr(desc)
             derived.append((target, expr if st == "string" else expr.try_cast(st)))
         else:
             mapped.append((target, cast_text(F.col(f"`{r['source_column_name']}`"),

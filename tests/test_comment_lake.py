@@ -180,3 +180,16 @@ def test_quarantined_rows_carry_reasons(spark, data_root):
     valid, _ = quality.split(raw, job.enriched_rules())
     assert q.count() + valid.count() == raw.count()
     assert q.where(F.size("failed_rules") == 0).count() == 0
+
+
+def test_mapped_load_columns_and_casts(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        got = job.mapped_warehouse_load(spark, f"{data_root}/{folder}")
+        assert got.columns == ["id", "content_id", "type", "user_id", "openid", "comment",
+                               "like_count", "status", "approver_time", "created_at",
+                               "updated_at", "unionid", "source_system", "comment_length"]
+        assert got.count() == duck(f"{data_root}/{folder}").execute(
+            "SELECT count(*) FROM landed_comments").fetchone()[0]
+    row = got.where(F.col("comment").isNotNull() & F.col("comment_length").isNotNull()).first()
+    if row is not None:
+        assert row.comment_length == len(row.comment)
