@@ -20,6 +20,11 @@ DEFAULT_CONF = {
     # Lookup dimensions are hinted explicitly; automatic broadcast stays at a
     # modest size so nothing that grows with the data is ever broadcast.
     "spark.sql.autoBroadcastJoinThreshold": str(20 * 1024 * 1024),
+    # Streaming state (for example every seen line id) lives in RocksDB, off
+    # the JVM heap, and is checkpointed incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -37,10 +42,20 @@ def build_session(master: str | None = None, app_name: str = "quayline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's).
+
+    On a cluster the setting is required.  Under a ``local`` master every task
+    runs on this machine, so an unset folder is replaced by a fresh temporary
+    one, registered as the context's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayline-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate "
