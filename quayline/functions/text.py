@@ -20,6 +20,8 @@ LOAD_ID_IN_PATH = r"(?:/|load_id=)([0-9]{14})/"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 NUMBER_SHAPE = r"^[+-]?[0-9]+([.][0-9]*)?$"
+# Blanks around integer text: ASCII and Unicode spaces and separators.
+BLANKS = r"[\s\x1c-\x1f\x85\p{Z}]*"
 
 
 def col_of(c: str | Column) -> Column:
@@ -64,12 +66,13 @@ def canonical_int_text(c: str | Column) -> Column:
     decimal text; anything else (``'3.0'``, labels) is returned unchanged.
     """
     x = col_of(c)
-    m = F.regexp_extract(x, r"^\s*([+-]?)([0-9]+)\s*$", 2)
-    sign = F.regexp_extract(x, r"^\s*([+-]?)([0-9]+)\s*$", 1)
+    shape = rf"^{BLANKS}([+-]?)([0-9]+){BLANKS}$"
+    m = F.regexp_extract(x, shape, 2)
+    sign = F.regexp_extract(x, shape, 1)
     digits = F.regexp_replace(m, r"^0+(?=[0-9])", "")
     neg = (sign == "-") & (digits != "0")
     canon = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), digits)
-    return F.when(x.rlike(r"^\s*[+-]?[0-9]+\s*$"), canon).otherwise(x)
+    return F.when(x.rlike(shape), canon).otherwise(x)
 
 
 def url_extension(url: str | Column) -> Column:
