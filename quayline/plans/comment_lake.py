@@ -320,7 +320,7 @@ def offset_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     landed = landed_with_load(spark, tables_dir)
-    per_load = landed.groupBy("load_id").agg(F.max(F.col("id").cast("bigint")).alias("max_offset"))
+    per_load = landed.groupBy("load_id").agg(F.max(F.col("id").try_cast("bigint")).alias("max_offset"))
     w = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_load.withColumn("running_max_offset", F.max("max_offset").over(w))
 

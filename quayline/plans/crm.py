@@ -34,6 +34,11 @@ def local_time_text(instant_utc: str = DEFAULT_RUN_INSTANT, zone: str = BUSINESS
     return t.astimezone(ZoneInfo(zone)).strftime("%Y-%m-%d %H:%M:%S")
 
 
+def text_date(c: Column) -> Column:
+    """A ``yyyy-MM-dd`` text as a date; anything else is NULL rather than an error."""
+    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date")
+
+
 def _canon_or_blank(field: Column, null_tokens=("None", "nan", "NULL")) -> Column:
     """Canonical content; ``''`` when the element is absent, NULL for null tokens."""
     content = field["content"]
@@ -353,7 +358,7 @@ def recording_fetch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def call_agent_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls, customers and recorded calls per agent and day, repeats removed."""
     calls = normalize_call_records(spark, tables_dir).dropDuplicates(["call_id"])
-    return (calls.withColumn("day", F.to_date(F.substring("begin_at", 1, 10)))
+    return (calls.withColumn("day", text_date(F.substring("begin_at", 1, 10)))
             .groupBy("agent_user_id", "day")
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.countDistinct("customer_number").alias("customers"),
@@ -395,7 +400,7 @@ def backfill_windows(spark: SparkSession, tables_dir: str, start: str | None = N
     aggregate joined to the window list on the index, not a range join.
     """
     calls = read_table(spark, tables_dir, "call_records")
-    day = F.to_date(F.substring("beginAt", 1, 10))
+    day = text_date(F.substring("beginAt", 1, 10))
     if start is None or end is None:
         bounds = calls.agg(F.min(day).alias("s"), F.max(day).alias("e")).first()
         start = start or (bounds.s.isoformat() if bounds.s else None)
@@ -422,3 +427,34 @@ def organizations_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest normalized version of each organization (update time, then load)."""
     return dedup.latest_per_key(normalize_organizations(spark, tables_dir), ["id"],
                                 ["update_time", "load_id"])
+
+
+ROLLING_WINDOW_CALLS_SQL = """
+SELECT * FROM call_records
+WHERE try_strptime(beginAt, '%Y-%m-%d %H:%M:%S') >= TIMESTAMP '2024-06-12 00:00:00'
+  AND try_strptime(beginAt, '%Y-%m-%d %H:%M:%S') < TIMESTAMP '2024-06-18 00:00:00'
+"""
+
+AREA_TREE_FLATTEN_SQL = """
+WITH c AS (SELECT value AS province_code, label AS province_label,
+                  unnest(CASE WHEN len(children) > 0 THEN children ELSE [NULL] END) AS c
+           FROM area_tree),
+d AS (SELECT province_code, province_label, c.value AS city_code, c.label AS city_label,
+             unnest(CASE WHEN len(c.children) > 0 THEN c.children ELSE [NULL] END) AS d
+      FROM c)
+SELECT province_code, province_label, city_code, city_label, d.value AS district_code,
+       d.label AS district_label,
+       province_code IN ('110000', '120000', '310000', '500000') AS is_municipality
+FROM d
+"""
+
+BACKFILL_WINDOWS_SQL = """
+WITH d AS (SELECT CAST(try_strptime(substr(beginAt, 1, 10), '%Y-%m-%d') AS DATE) AS day
+           FROM call_records),
+b AS (SELECT min(day) AS s, max(day) + 1 AS e FROM d),
+w AS (SELECT k, s + CAST(6 * k AS INTEGER) AS ws, e FROM b, range(0, CAST(ceil((e - s) / 6.0) AS BIGINT)) t(k))
+SELECT CAST(k + 1 AS INTEGER) AS window_no, ws AS window_start,
+       least(ws + 6, e) AS window_end,
+       (SELECT count(*) FROM d WHERE d.day >= ws AND d.day < least(ws + 6, e)) AS calls
+FROM w
+"""

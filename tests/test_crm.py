@@ -196,3 +196,13 @@ def test_company_profile_brute_force(spark, data_root):
         assert got[uid].corp_id == corp
         assert got[uid].corp_name == (org.corp_name if org else None)
         assert got[uid].size_band == (org.size_band if org else None)
+
+
+def test_sql_statements(spark, data_root):
+    from tests.oracle import assert_same_rows
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        con = duck(tables)
+        assert_same_rows(crm.rolling_window_calls(spark, tables), con, crm.ROLLING_WINDOW_CALLS_SQL)
+        assert_same_rows(crm.area_tree_flatten(spark, tables), con, crm.AREA_TREE_FLATTEN_SQL)
+        assert_same_rows(crm.backfill_windows(spark, tables), con, crm.BACKFILL_WINDOWS_SQL)
