@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,7 +167,6 @@ def test_export_validation_reasons(spark, data_root):
                         | ~F.col("status").isin(0, 1, 2)
                         | (F.char_length("comment") > 32000)).count()
     assert len(got) == n_bad
-    assert re and pd
 
 
 def test_quarantined_rows_carry_reasons(spark, data_root):

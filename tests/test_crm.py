@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.sql import functions as F
 
@@ -163,7 +162,6 @@ def test_meeting_minutes_and_daily_stats_totals(spark, data_root):
     assert agg == n_meet_ids
     n_calls = con.execute("SELECT count(DISTINCT callId) FROM call_records").fetchone()[0]
     assert crm.call_agent_daily_stats(spark, tables).agg(F.sum("calls")).first()[0] == n_calls
-    assert not math.isnan(n_calls)
 
 
 def test_visit_union_counts(spark, data_root):

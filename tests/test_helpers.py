@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from quayline.functions import text
 from quayline.operators import conform
@@ -85,4 +84,3 @@ def test_copy_files_byte_exact_and_idempotent(spark, scratch):
         with open(os.path.join(scratch, "lake", r.landing_key), "rb") as fh:
             assert fh.read() == "id\n1\n中文\n".encode()
     assert os.path.exists(os.path.join(scratch, "in", "in", "comments_00001_20240101.csv"))
-    assert F is not None

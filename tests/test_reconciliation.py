@@ -5,7 +5,6 @@ from __future__ import annotations
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayline.operators import reconcile as rc
 from quayline.plans import reconciliation as job
@@ -58,7 +57,6 @@ def _facts(spark, new_rows, old_rows):
 
 
 def test_threshold_repeats_and_exact_keys(spark):
-    k = (202401, 1, 100001, 7, "RETAIL", "T00001")
     new_rows = [
         (202401, 2024, 1, 9, 100001, 7, 7, "RETAIL", "T00001", D("1.00"), D("1.00")),
         (202401, 2024, 1, 9, 100001, 7, 7, "RETAIL", "T00001", D("1.00"), D("1.00")),
@@ -71,7 +69,6 @@ def test_threshold_repeats_and_exact_keys(spark):
         (202401, 1, 100001, 8, "KA ", "T00002", D("0")),         # 'KA ' != 'KA'
         (202401, 1, 100001, 9, "RETAIL", None, D("0")),          # NULL key: no match
     ]
-    assert k
     new, old = _facts(spark, new_rows, old_rows)
     out = rc.mismatches(new, old, [202401]).collect()
     assert len(out) == 2 and {float(r.qty_diff) for r in out} == {2.0}
@@ -147,4 +144,3 @@ def test_quantiles_rank_bound(spark, data_root):
             lo = sum(v < q for v in vals)
             hi = sum(v <= q for v in vals)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
-    assert F is not None
