@@ -247,8 +247,8 @@ def mapped_warehouse_load(spark: SparkSession, tables_dir: str,
     if not spark.catalog.tableExists(table) or drift or truncate:
         lake.write_versioned_table(spark, staged, table, f"{out}/target")
     else:
-        lake.write_versioned_table(spark, spark.table(table).unionByName(staged), table,
-                                   f"{out}/target")
+        staged.select(*spark.table(table).columns).write.insertInto(table)
+        spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
 
 

@@ -189,3 +189,13 @@ def test_mapped_load_columns_and_casts(spark, data_root):
     row = got.where(F.col("comment").isNotNull() & F.col("comment_length").isNotNull()).first()
     if row is not None:
         assert row.comment_length == len(row.comment)
+
+
+def test_mapped_load_appends_then_truncates(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    first = job.mapped_warehouse_load(spark, tables, table="mapped_model_append_check").count()
+    second = job.mapped_warehouse_load(spark, tables, table="mapped_model_append_check").count()
+    assert second == 2 * first
+    again = job.mapped_warehouse_load(spark, tables, table="mapped_model_append_check",
+                                      truncate=True).count()
+    assert again == first
