@@ -39,13 +39,27 @@ def nullify_tokens(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Colu
     return F.when(x.isin(list(tokens)), F.lit(None).cast("string")).otherwise(x)
 
 
+_DATETIME_PARTS = {
+    "yyyy-MM-dd HH:mm:ss": r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
+    "yyyy/MM/dd HH:mm:ss": r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
+}
+
+
 def parse_datetime(c: str | Column, fmt: str = DATETIME_FORMAT) -> Column:
-    """``timestamp_ntz`` from text of exactly ``fmt``; anything else is NULL."""
+    """``timestamp_ntz`` from text of exactly ``fmt``; anything else is NULL.
+
+    The known formats are built from their digit groups with
+    ``try_make_timestamp_ntz``, so no session time zone is involved and an
+    impossible date (month 13, 30 February) gives NULL instead of an error.
+    """
     x = col_of(c)
-    parsed = F.try_to_timestamp(x, F.lit(fmt)).cast("timestamp_ntz")
-    if fmt == DATETIME_FORMAT:
-        return F.when(x.rlike(DATETIME_SHAPE), parsed)
-    return parsed
+    shape = _DATETIME_PARTS.get(fmt)
+    if shape is None:
+        return F.try_to_timestamp(x, F.lit(fmt)).cast("timestamp_ntz")
+    part = [F.regexp_extract(x, shape, i).try_cast("int") for i in range(1, 7)]
+    made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4],
+                                    part[5].cast("decimal(16,6)"))
+    return F.when(x.rlike(shape), made)
 
 
 def parse_truncated(c: str | Column, spark_type: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quayline.context import RunContext
 from quayline.functions import custom_fields as cf
 from quayline.functions import lookups as lk
-from quayline.functions.text import canonical_int_text, url_extension
+from quayline.functions.text import canonical_int_text, parse_datetime, url_extension
 from quayline.operators import dedup
 from quayline.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def local_time_text(instant_utc: str = DEFAULT_RUN_INSTANT, zone: str = BUSINESS
 
 def text_date(c: Column) -> Column:
     """A ``yyyy-MM-dd`` text as a date; anything else is NULL rather than an error."""
-    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date")
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def _canon_or_blank(field: Column, null_tokens=("None", "nan", "NULL")) -> Column:
@@ -253,8 +253,8 @@ def normalize_chat_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stamp(c: Column) -> Column:
-    """``yyyyMMdd-HHmmss`` from ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")), "yyyyMMdd-HHmmss")
+    """``yyyyMMdd-HHmmss`` from ``yyyy-MM-dd HH:mm:ss`` text (no time zone involved)."""
+    return F.date_format(parse_datetime(c), "yyyyMMdd-HHmmss")
 
 
 def normalize_phone_visits_df(visits: DataFrame) -> DataFrame:
@@ -323,7 +323,7 @@ def normalize_call_records_df(calls: DataFrame, roster: DataFrame,
                               role: str = "call_center") -> DataFrame:
     names = lk.bounded_broadcast(lk.roster_dim(roster, role))
     talk = F.col("talkRecord")
-    begin = F.try_to_timestamp(F.col("beginAt"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    begin = parse_datetime(F.col("beginAt"))
     path = F.concat(F.lit("calls/"), F.date_format(begin, "yyyy/MM/dd/"),
                     F.date_format(begin, "yyyyMMdd-HHmmss"), F.lit("-"), F.col("agentName"),
                     F.lit("-"), F.col("customerNumber"), url_extension(talk))
@@ -386,9 +386,10 @@ def rolling_window_calls(spark: SparkSession, tables_dir: str,
     """
     lo, hi = rolling_window_bounds(as_of)
     calls = read_table(spark, tables_dir, "call_records")
-    t = F.try_to_timestamp(F.col("beginAt"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    t = parse_datetime(F.col("beginAt"))
     return calls.where((F.col("beginAt") >= lo) & (F.col("beginAt") < hi)
-                       & (t >= F.lit(lo).cast("timestamp")) & (t < F.lit(hi).cast("timestamp")))
+                       & (t >= F.lit(lo).cast("timestamp_ntz"))
+                       & (t < F.lit(hi).cast("timestamp_ntz")))
 
 
 def backfill_windows(spark: SparkSession, tables_dir: str, start: str | None = None,

@@ -84,3 +84,20 @@ def test_copy_files_byte_exact_and_idempotent(spark, scratch):
         with open(os.path.join(scratch, "lake", r.landing_key), "rb") as fh:
             assert fh.read() == "id\n1\n中文\n".encode()
     assert os.path.exists(os.path.join(scratch, "in", "in", "comments_00001_20240101.csv"))
+
+
+def test_parse_datetime_is_zone_free(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2023-02-30 00:00:00",),
+                                    ("2023-13-01 00:00:00",), ("2024-03-10 2:30:00",),
+                                    ("2024/03/10 02:30:00",)], "t string")
+        got = [str(r[0]) if r[0] else None for r in
+               df.select(text.parse_datetime("t")).collect()]
+        slash = [str(r[0]) if r[0] else None for r in
+                 df.select(text.parse_datetime("t", "yyyy/MM/dd HH:mm:ss")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2024-03-10 02:30:00", None, None, None, None]
+    assert slash[-1] == "2024-03-10 02:30:00"
