@@ -110,8 +110,8 @@ def run_landing_to_enriched(spark: SparkSession, spec: EntitySpec, landing_path:
 
 
 def run_raw_to_enriched(spark: SparkSession, raw: DataFrame, enriched_path: str,
-                        quarantine_path: str, audit_path: str, primary_keys: Sequence[str], ctx: RunContext,
-                        rules: Sequence[quality.Rule]) -> None:
+                        quarantine_path: str, audit_path: str, primary_keys: Sequence[str],
+                        ctx: RunContext, rules: Sequence[quality.Rule]) -> None:
     """Quality split and enrichment for any standardized raw columns."""
     started = lake.now_text()
     valid, bad = quality.split(raw, rules) if rules else (raw, raw.limit(0).withColumn(
