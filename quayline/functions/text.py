@@ -56,7 +56,9 @@ def parse_datetime(c: str | Column, fmt: str = DATETIME_FORMAT) -> Column:
     shape = _DATETIME_PARTS.get(fmt)
     if shape is None:
         return F.try_to_timestamp(x, F.lit(fmt)).cast("timestamp_ntz")
-    part = [F.regexp_extract(x, shape, i).try_cast("int") for i in range(1, 7)]
+    # The shape fixes every field's position, so plain substrings suffice.
+    part = [F.substring(x, pos, n).try_cast("int")
+            for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4],
                                     part[5].cast("decimal(16,6)"))
     return F.when(x.rlike(shape), made)

@@ -23,8 +23,10 @@ from quayline.operators import dedup
 from quayline.sources.tables import read_table
 
 DEFAULT_RUN_INSTANT = "2025-01-01T00:00:00Z"
-# corp_id given to contacts without a company.
+# corp_id given to contacts without a company, and how widely such contacts
+# are spread when joined to companies.
 NO_COMPANY = "0"
+NO_COMPANY_SALTS = 64
 BUSINESS_ZONE = "Asia/Shanghai"
 
 
@@ -174,17 +176,24 @@ def contact_company_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest_orgs = dedup.latest_per_key(orgs, ["id"], ["update_time", "load_id"])
     company = latest_orgs.select(F.col("id").alias("corp_id"), "corp_name", "size_band",
                                  "industry_label", "province", "city")
-    out_cols = ["external_user_id", "corp_id", "corp_name", "size_band", "industry_label",
-                "province", "city"]
-    keyed = contacts.select("external_user_id", "corp_id")
-    # Contacts without a company all carry corp_id '0', which names no company;
-    # they bypass the join instead of forming one hot join key.
-    with_company = (keyed.where(F.col("corp_id") != NO_COMPANY)
-                    .join(company.where(F.col("corp_id") != NO_COMPANY), "corp_id", "left"))
-    without = keyed.where(F.col("corp_id") == NO_COMPANY).select(
-        *[F.col(c) if c in keyed.columns else F.lit(None).cast("string").alias(c)
-          for c in out_cols])
-    return with_company.select(*out_cols).unionByName(without)
+    # Contacts without a company all carry corp_id '0', which names no company.
+    # Their join key is salted over many values that no company has (companies
+    # use salt 0), so they spread over tasks instead of forming one hot key.
+    salt = F.when(F.col("corp_id") == NO_COMPANY,
+                  F.pmod(F.xxhash64("external_user_id"), F.lit(NO_COMPANY_SALTS)) + 1) \
+        .otherwise(F.lit(0)).cast("int")
+    def join_key(corp: Column, salt_value: Column) -> Column:
+        # One derived key on both sides, so the shuffle partitions on the salt too.
+        return F.concat(corp, F.lit("\u0000"), salt_value.cast("string"))
+
+    keyed = contacts.select("external_user_id", "corp_id",
+                            join_key(F.col("corp_id"), salt).alias("_key"))
+    companies = (company.where(F.col("corp_id") != NO_COMPANY)
+                 .withColumn("_key", join_key(F.col("corp_id"), F.lit(0)))
+                 .drop("corp_id"))
+    return (keyed.join(companies, "_key", "left")
+            .select("external_user_id", "corp_id", "corp_name", "size_band", "industry_label",
+                    "province", "city"))
 
 
 # --- visits -----------------------------------------------------------------
