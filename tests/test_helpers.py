@@ -101,3 +101,37 @@ def test_parse_datetime_is_zone_free(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["2024-03-10 02:30:00", None, None, None, None]
     assert slash[-1] == "2024-03-10 02:30:00"
+
+
+def test_jdbc_scan_and_incremental(spark, scratch):
+    from quayline.sinks import export
+    from quayline.sources import jdbc
+
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    # Made-up source rows; ids compare as numbers, so 10 is above 9.
+    src = spark.createDataFrame([(i, f"v{i}") for i in (1, 2, 9, 10, 11)], "id int, v string")
+    export.jdbc_overwrite(src, url, "SRC", export.DERBY_DRIVER)
+    whole = jdbc.scan(spark, url, table="SRC", driver=export.DERBY_DRIVER,
+                      partition_column='"id"', lower_bound=1, upper_bound=12, num_partitions=3)
+    assert sorted(r.v for r in whole.collect()) == ["v1", "v10", "v11", "v2", "v9"]
+    assert dict(whole.dtypes)["id"] == "string"
+    part = jdbc.scan(spark, url, query='SELECT "v" FROM SRC WHERE "id" > 9',
+                     driver=export.DERBY_DRIVER)
+    assert sorted(r.v for r in part.collect()) == ["v10", "v11"]
+    inc = jdbc.incremental_scan(spark, url, "SRC", "id", 9, export.DERBY_DRIVER)
+    assert sorted(r.id for r in inc.collect()) == ["10", "11"]
+    assert jdbc.incremental_scan(spark, url, "SRC", "id", 11, export.DERBY_DRIVER).count() == 0
+
+
+def test_source_lineage(spark):
+    rows = spark.createDataFrame(
+        [("1", "s3://lake/community/20240101000000/comments/comments_00001_20240101.csv"),
+         ("2", "s3://lake/community/20240101000000/other/comments_00001_20240101.csv"),
+         ("3", "s3://lake/community/20240101000000/comments/unknown.csv")],
+        "id string, file_path string")
+    manifest = spark.createDataFrame(
+        [("in/comments_00001_20240101.csv",
+          "community/20240101000000/comments/comments_00001_20240101.csv")],
+        "source_key string, landing_key string")
+    got = {r.id: r.source_uri for r in conform.source_lineage(rows, manifest).collect()}
+    assert got == {"1": "in/comments_00001_20240101.csv", "2": None, "3": None}
