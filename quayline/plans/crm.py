@@ -262,8 +262,20 @@ def normalize_chat_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stamp(c: Column) -> Column:
-    """``yyyyMMdd-HHmmss`` from ``yyyy-MM-dd HH:mm:ss`` text (no time zone involved)."""
-    return F.date_format(parse_datetime(c), "yyyyMMdd-HHmmss")
+    """``yyyyMMdd-HHmmss`` from valid ``yyyy-MM-dd HH:mm:ss`` text, else NULL.
+
+    Built from the text's fixed positions, so no session time zone can shift it.
+    """
+    parts = [F.substring(c, p, n) for p, n in ((1, 4), (6, 2), (9, 2))]
+    clock = [F.substring(c, p, 2) for p in (12, 15, 18)]
+    return F.when(parse_datetime(c).isNotNull(), F.concat(*parts, F.lit("-"), *clock))
+
+
+def _day_folder(c: Column) -> Column:
+    """``yyyy/MM/dd/`` from valid ``yyyy-MM-dd HH:mm:ss`` text, else NULL."""
+    return F.when(parse_datetime(c).isNotNull(),
+                  F.concat(F.substring(c, 1, 4), F.lit("/"), F.substring(c, 6, 2), F.lit("/"),
+                           F.substring(c, 9, 2), F.lit("/")))
 
 
 def normalize_phone_visits_df(visits: DataFrame) -> DataFrame:
@@ -332,9 +344,8 @@ def normalize_call_records_df(calls: DataFrame, roster: DataFrame,
                               role: str = "call_center") -> DataFrame:
     names = lk.bounded_broadcast(lk.roster_dim(roster, role))
     talk = F.col("talkRecord")
-    begin = parse_datetime(F.col("beginAt"))
-    path = F.concat(F.lit("calls/"), F.date_format(begin, "yyyy/MM/dd/"),
-                    F.date_format(begin, "yyyyMMdd-HHmmss"), F.lit("-"), F.col("agentName"),
+    path = F.concat(F.lit("calls/"), _day_folder(F.col("beginAt")),
+                    _stamp(F.col("beginAt")), F.lit("-"), F.col("agentName"),
                     F.lit("-"), F.col("customerNumber"), url_extension(talk))
     joined = calls.join(names, calls["agentName"] == names["name"], "left")
     return joined.select(

@@ -135,3 +135,16 @@ def test_source_lineage(spark):
         "source_key string, landing_key string")
     got = {r.id: r.source_uri for r in conform.source_lineage(rows, manifest).collect()}
     assert got == {"1": "in/comments_00001_20240101.csv", "2": None, "3": None}
+
+
+def test_recording_stamps_ignore_session_zone(spark):
+    from quayline.plans import crm
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:04:57",), ("2024-02-30 01:00:00",)], "t string")
+        got = [r[0] for r in df.select(crm._stamp(df["t"])).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["20240310-020457", None]
