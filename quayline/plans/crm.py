@@ -368,11 +368,26 @@ def normalize_call_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      read_table(spark, tables_dir, "agent_roster"))
 
 
-def recording_fetch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each call recording to download once, with the key it is stored under."""
+def recording_fetch_manifest(spark: SparkSession, tables_dir: str, fetcher=None,
+                             store_root: str | None = None,
+                             status_path: str | None = None) -> DataFrame:
+    """Each call recording to download once, with the key it is stored under.
+
+    With a ``fetcher`` every listed URL is fetched once into
+    ``<store_root>/<recording_path>`` (keys already present are skipped) and
+    one status row per URL is written to ``status_path``.
+    """
     calls = normalize_call_records(spark, tables_dir)
-    return (calls.where(F.col("recording_url").isNotNull() & F.col("recording_path").isNotNull())
-            .select("recording_path", "recording_url").distinct())
+    manifest = (calls.where(F.col("recording_url").isNotNull()
+                            & F.col("recording_path").isNotNull())
+                .select("recording_path", "recording_url").distinct())
+    if fetcher is not None:
+        from quayline.sources import attachments
+
+        statuses = attachments.fetch_attachments(manifest, fetcher, store_root,
+                                                 "recording_path", "recording_url")
+        statuses.write.mode("errorifexists").parquet(status_path)
+    return manifest
 
 
 def call_agent_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,3 +148,27 @@ def test_recording_stamps_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["20240310-020457", None]
+
+
+class _EchoFetcher:
+    """Returns made-up bytes for any URL (the recording host is not reachable in tests)."""
+
+    def fetch(self, url):
+        return url.encode()
+
+
+def test_recordings_fetched_once(spark, data_root, scratch):
+    from quayline.plans import crm
+
+    tables = f"{data_root}/sf0.001"
+    store = f"file://{scratch}/store"
+    manifest = crm.recording_fetch_manifest(spark, tables, _EchoFetcher(), store,
+                                            f"{scratch}/status1")
+    first = spark.read.parquet(f"{scratch}/status1")
+    assert first.count() == manifest.count()
+    assert {r.status for r in first.collect()} == {"fetched"}
+    crm.recording_fetch_manifest(spark, tables, _EchoFetcher(), store, f"{scratch}/status2")
+    assert {r.status for r in spark.read.parquet(f"{scratch}/status2").collect()} == {"present"}
+    r = manifest.first()
+    with open(os.path.join(scratch, "store", r.recording_path), "rb") as fh:
+        assert fh.read() == r.recording_url.encode()
