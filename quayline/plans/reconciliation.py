@@ -129,6 +129,23 @@ def late_flow_report(spark: SparkSession, tables_dir: str, late_days: int = 30)
                  F.max((delay_s / 86400).cast("long")).cast("int").alias("max_delay_days")))
 
 
+def recon_label_shares(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    """Share of each month's mismatch pairs and difference that each label explains.
+
+    Built on the monthly summary (a few rows per month), so the per-month
+    totals are a window over that small aggregate.
+    """
+    from pyspark.sql import Window
+
+    summary = recon_monthly_summary(spark, tables_dir, year)
+    month = Window.partitionBy("year_month")
+    return summary.select(
+        "year_month", "type", "mismatch_rows", "total_qty_diff",
+        (F.col("mismatch_rows") / F.sum("mismatch_rows").over(month)).alias("row_share"),
+        (F.col("total_qty_diff") / F.sum("total_qty_diff").over(month))
+        .cast("double").alias("qty_share"))
+
+
 RECON_MISMATCHES_SQL = """
 SELECT n.*, l.sales_qty AS legacy_sales_qty, abs(n.sales_qty - l.sales_qty) AS qty_diff
 FROM new_sales n
@@ -302,3 +319,13 @@ SELECT year_month, count(*) AS lines,
        CAST(max(trunc(delay_s / 86400)) AS INT) AS max_delay_days
 FROM x GROUP BY year_month
 """
+
+RECON_LABEL_SHARES_SQL = (
+    _CLASSIFIED_BODY.format(month_filter="n.year_month BETWEEN 202401 AND 202412")
+    + """, per_label AS (SELECT year_month, type, count(*) AS mismatch_rows,
+                 sum(qty_diff) AS total_qty_diff FROM c GROUP BY year_month, type)
+SELECT year_month, type, mismatch_rows, total_qty_diff,
+       mismatch_rows / sum(mismatch_rows) OVER (PARTITION BY year_month) AS row_share,
+       CAST(total_qty_diff / sum(total_qty_diff) OVER (PARTITION BY year_month) AS DOUBLE)
+         AS qty_share
+FROM per_label""")

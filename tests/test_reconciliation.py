@@ -21,6 +21,7 @@ CASES = [
     (job.reporting_period_slice, job.REPORTING_PERIOD_SLICE_SQL, False),
     (job.client_skew_profile, job.CLIENT_SKEW_PROFILE_SQL, False),
     (job.late_flow_report, job.LATE_FLOW_REPORT_SQL, False),
+    (job.recon_label_shares, job.RECON_LABEL_SHARES_SQL, False),
 ]
 
 
