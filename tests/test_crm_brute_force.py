@@ -163,3 +163,99 @@ def test_chat_and_phone(spark, data_root, folder):
     phones = [phone_row(r) for r in _rows(con, "SELECT * FROM visits WHERE visitType = 'phone'")]
     assert sorted(_spark_rows(crm.normalize_phone_visits(spark, tables)), key=repr) == \
         sorted(phones, key=repr)
+
+
+SIZE_BANDS = [(1, 4, "1"), (5, 9, "2"), (10, 19, "3"), (20, 99, "4"), (100, 499, "5"),
+              (500, 999, "6"), (1000, 4999, "7"), (5000, 9999, "8"), (10000, 10000, "9")]
+INDUSTRIES = ["Finance", "Healthcare", "Education", "Transport", "Enterprise services",
+              "Software tools", "Smart hardware", "Consumer retail", "Sports", "Travel",
+              "Social", "Agriculture", "E-commerce", "Local services", "Media", "Energy", "Other"]
+CITY_IS_PROVINCE = {"110000", "120000", "310000", "500000"}
+
+
+def org_row(r, tree):
+    size = r["corpSize"] if r["corpSize"] is not None else 0
+    band = next((b for lo, hi, b in SIZE_BANDS if lo <= size <= hi), None)
+    ind = r["industryTypeId"]
+    industry = INDUSTRIES[ind - 2] if ind is not None and 2 <= ind <= 18 else None
+    cc = r["corpCity"]
+    codes = keys_of(cc) if cc is not None else None
+    if codes is None and cc not in (None, ""):
+        codes = [cc]
+    corp_city = None if cc is None else (", ".join(codes) if codes is not None else cc)
+    prov = tree.get(codes[0]) if codes else None
+    province = prov[0] if prov else None
+    if province is None:
+        city = None
+    elif codes[0] in CITY_IS_PROVINCE or len(codes) < 2:
+        city = province
+    else:
+        city = prov[1].get(codes[1], province)
+    o201 = last(r["customField"], "O201")
+    decile = "" if o201 is None else canon(o201["content"])
+    decile_label = "" if o201 is None else label(o201, o201["content"])
+    return (r["id"], r["corpName"], size, band, ind, industry, corp_city, province, city,
+            decile, decile_label, r["updateTime"], r["load_id"])
+
+
+def meeting_row(r):
+    biz = r["bizField"]
+    topic = last(biz, "V322")
+    start = last(biz, "V320")
+    dur = last(biz, "V321")
+    st = None
+    if start is not None and start["content"] is not None:
+        t = re.sub(r"(?i)[AP]M", "", start["content"].replace("：", ":")).strip()
+        st = t or None
+    minutes = None
+    d = dur["content"] if dur is not None else None
+    if d is not None and re.fullmatch(r"[0-9]+:[0-9]+(:[0-9]+)?", d):
+        parts = [int(p) for p in d.split(":")]
+        h, m, s = ([0] + parts) if len(parts) == 2 else parts
+        minutes = math.ceil((h * 3600 + m * 60 + s) / 60)
+    return (r["id"], r["wxworkUserId"], r["createTime"],
+            topic["content"] if topic is not None else None, st, minutes,
+            "2025-01-01 08:00:00", r["load_id"])
+
+
+def call_row(r, first_id):
+    talk = r["beginAt"], r["talkRecord"]
+    begin, url = talk
+    path = None
+    if url not in (None, "") and r["agentName"] is not None and r["customerNumber"] is not None:
+        base = url.split("?", 1)[0]
+        if "." in base and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+                                        begin):
+            path = (f"calls/{begin[0:4]}/{begin[5:7]}/{begin[8:10]}/"
+                    f"{begin[0:4]}{begin[5:7]}{begin[8:10]}-{begin[11:13]}{begin[14:16]}"
+                    f"{begin[17:19]}-{r['agentName']}-{r['customerNumber']}"
+                    f".{base.rsplit('.', 1)[1]}")
+    agent = r["agentInfo"] or {}
+    phone = r["phoneInfo"] or {}
+    return (r["callId"], r["agentName"], first_id.get(r["agentName"]), agent.get("id"),
+            agent.get("employeeId"), r["customerNumber"], begin, phone.get("Province"),
+            phone.get("City"), phone.get("Operator"), None if url == "" else url, path,
+            r["load_id"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_organizations_meetings_calls(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    con = duck(tables)
+    tree = {v: (lab, {c["value"]: c["label"] for c in (ch or [])})
+            for v, lab, ch in con.execute("SELECT value, label, children FROM area_tree").fetchall()}
+    orgs = [org_row(r, tree) for r in _rows(con, "SELECT * FROM organizations")]
+    assert sorted(_spark_rows(crm.normalize_organizations(spark, tables)), key=repr) == \
+        sorted(orgs, key=repr)
+    meetings = [meeting_row(r) for r in
+                _rows(con, "SELECT * FROM visits WHERE visitType = 'meeting'")]
+    assert sorted(_spark_rows(crm.normalize_meetings(spark, tables)), key=repr) == \
+        sorted(meetings, key=repr)
+    ids, names = con.execute("SELECT user_ids, user_names FROM agent_roster "
+                             "WHERE role = 'call_center'").fetchone()
+    first_id = {}
+    for i, n in zip(ids, names):
+        first_id.setdefault(n, i)
+    calls = [call_row(r, first_id) for r in _rows(con, "SELECT * FROM call_records")]
+    assert sorted(_spark_rows(crm.normalize_call_records(spark, tables)), key=repr) == \
+        sorted(calls, key=repr)
