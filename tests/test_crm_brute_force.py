@@ -259,3 +259,54 @@ def test_organizations_meetings_calls(spark, data_root, folder):
     calls = [call_row(r, first_id) for r in _rows(con, "SELECT * FROM call_records")]
     assert sorted(_spark_rows(crm.normalize_call_records(spark, tables)), key=repr) == \
         sorted(calls, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rollups_and_long_fields(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    con = duck(tables)
+    # Meeting minutes: newest load per meeting id (ties carry equal rows here).
+    newest = {}
+    for r in _rows(con, "SELECT * FROM visits WHERE visitType = 'meeting'"):
+        row = meeting_row(r)
+        if row[0] not in newest or row[-1] > newest[row[0]][-1]:
+            newest[row[0]] = row
+    want = {}
+    for _, user, created, _t, _s, minutes, _e, _l in newest.values():
+        key = (user, created[:7])
+        m, n, unknown = want.get(key, (0, 0, 0))
+        want[key] = (m + (minutes or 0), n + 1, unknown + (minutes is None))
+    got = {(r.user_id, r.month): (r.minutes, r.meetings, r.unknown_duration)
+           for r in crm.meeting_minutes_by_user(spark, tables).collect()}
+    assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in want.items()}
+    # Daily agent stats over distinct calls.
+    ids, names = con.execute("SELECT user_ids, user_names FROM agent_roster "
+                             "WHERE role = 'call_center'").fetchone()
+    first_id = {}
+    for i, n in zip(ids, names):
+        first_id.setdefault(n, i)
+    calls = {}
+    for r in _rows(con, "SELECT * FROM call_records"):
+        calls.setdefault(r["callId"], call_row(r, first_id))
+    groups = {}
+    for c in calls.values():
+        key = (c[2], c[6][:10])
+        groups.setdefault(key, []).append(c)
+    want_stats = {k: (len(v), len({c[5] for c in v if c[5] is not None}),
+                      sum(c[10] is not None for c in v),
+                      len({c[1] for c in v if c[1] is not None}) if k[0] is None else 0)
+                  for k, v in groups.items()}
+    got_stats = {(r.agent_user_id, str(r.day)): (r.calls, r.customers, r.recorded,
+                                                 r.unknown_agent_names)
+                 for r in crm.call_agent_daily_stats(spark, tables).collect()}
+    assert got_stats == want_stats
+    # Long custom fields: one row per element.
+    want_long = []
+    for r in _rows(con, "SELECT externalUserId, load_id, customFields FROM contacts"):
+        for i, f in enumerate(r["customFields"] or [], start=1):
+            lab = labels(f) if f["optionList"] else None
+            want_long.append((r["externalUserId"], r["load_id"], i, f["fieldCode"],
+                              f["fieldName"], f["contentType"], f["content"],
+                              tuple(lab) if lab is not None else None))
+    got_long = _spark_rows(crm.custom_fields_long(spark, tables))
+    assert sorted(got_long, key=repr) == sorted(want_long, key=repr)
