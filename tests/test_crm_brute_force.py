@@ -310,3 +310,32 @@ def test_rollups_and_long_fields(spark, data_root, folder):
                               tuple(lab) if lab is not None else None))
     got_long = _spark_rows(crm.custom_fields_long(spark, tables))
     assert sorted(got_long, key=repr) == sorted(want_long, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_visit_union_by_name(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    con = duck(tables)
+    cols = crm.VISIT_UNION_COLUMNS
+    want = []
+    for r in _rows(con, "SELECT * FROM visits"):
+        row = dict.fromkeys(cols)
+        if r["visitType"] == "meeting":
+            m = meeting_row(r)
+            row.update(dict(zip(["id", "user_id", "create_time", "topic", "start_time",
+                                 "duration_minutes"], m[:6])), load_id=m[7])
+        elif r["visitType"] == "chat":
+            c = chat_row(r)
+            row.update(dict(zip(["id", "user_id", "create_time", "stage", "stage_label",
+                                 "stage_result", "products"], c[:7])), load_id=c[8])
+        elif r["visitType"] == "phone":
+            p = phone_row(r)
+            row.update(dict(zip(["id", "user_id", "create_time", "call_purpose",
+                                 "called_number", "call_result", "start_time"], p[:7])),
+                       call_seconds=p[9], recording_path=p[10], load_id=p[11])
+        else:
+            continue
+        row["visit_type"] = r["visitType"]
+        want.append(tuple(row[c] for c in cols))
+    got = _spark_rows(crm.visit_feed_union(spark, tables))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
