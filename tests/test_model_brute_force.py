@@ -63,3 +63,20 @@ def test_model_rows(spark, data_root, folder):
         vals = [x.isoformat(sep=" ") if isinstance(x, dt.datetime) else x for x in vals]
         got.append(tuple(vals) + (r.load_id,))
     assert sorted(got, key=repr) == want
+
+
+def test_enriched_keys_and_columns(spark, data_root):
+    import hashlib
+
+    tables = f"{data_root}/odd"
+    out = comment_lake.raw_to_enriched(spark, tables).collect()
+    assert out
+    for r in out:
+        assert r.sys_primary_key == hashlib.sha256(r.id.encode("utf-8")).hexdigest()
+        assert (r.sys_created_dt, r.sys_created_by, r.sys_created_id, r.sys_data_source,
+                r.sys_tenant, r.sys_delete_flag, r.sys_src_modified_dt) == (
+            "2025-01-01 00:00:00", "raw_to_enriched", "run-1", "mysql_CN", "CN", "0",
+            "2025-01-01 00:00:00")
+        assert re.fullmatch(r"[0-9]+", r.id)
+        assert r.status.strip() in ("0", "1", "2")
+        assert parse_ts(r.created_at) is not None
