@@ -82,7 +82,7 @@ def _document_rows(size: int, threshold: float):
         seen: set[int] = set()  # sets whose signatures this task has given
         for batch in batches:
             ids = batch.column(0)
-            for row, counts, hashes in text_words(batch.column(1)):
+            for row, counts, hashes, _ in text_words(batch.column(1)):
                 sizes, keys, blocks, at = [], [], [], 0
                 for n in counts:
                     grams = shingles(hashes[at:at + n], size)
@@ -152,7 +152,7 @@ def _set_rows(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, counts, hashes in text_words(batch.column(2)):
+            for row, counts, hashes, _ in text_words(batch.column(2)):
                 sets, sketches, at = [], [], 0
                 for n in counts:
                     grams = shingles(hashes[at:at + n], size)

@@ -55,9 +55,9 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _POWERS[kind][:n]
 
 
-def _hash_piece(data: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start offsets and hashes of the words of one piece; ``fresh`` marks the
-    offsets at which a new text begins."""
+def _hash_piece(data: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, start and end offsets of the words of one piece; ``fresh`` marks
+    the offsets at which a new text begins."""
     word = ~_BLANK[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
@@ -69,7 +69,7 @@ def _hash_piece(data: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.nda
     stops = np.flatnonzero(ends & word) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * _power("up", len(data)), out=sums[1:])
-    return starts, mix((sums[stops] - sums[starts]) * _power("down", len(data))[starts])
+    return mix((sums[stops] - sums[starts]) * _power("down", len(data))[starts]), starts, stops
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,13 +84,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def text_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, word counts, word hashes) for runs of consecutive rows."""
+def text_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield, for runs of consecutive rows, the first row, the word counts, the
+    word hashes and the words' (start, end) offsets in ``text_bytes``."""
     data, bounds = text_bytes(column)
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + PIECE_BYTES, "right")) - 1)
-        starts, hashes = [], []
+        hashes, spans = [np.empty(0, dtype=np.uint64)], [np.empty((0, 2), dtype=np.int64)]
         at = int(bounds[row])
         while at < bounds[end]:
             stop = int(bounds[end])
@@ -102,13 +103,13 @@ def text_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
             fresh = np.zeros(len(piece), dtype=bool)
             inner = bounds[row:end] - at
             fresh[inner[(inner >= 0) & (inner < len(piece))]] = True
-            s, h = _hash_piece(piece, fresh)
-            starts.append(s + at)
-            hashes.append(h)
+            found, *span = _hash_piece(piece, fresh)
+            hashes.append(found)
+            spans.append(np.column_stack(span) + at)
             at = stop
-        where = np.concatenate(starts) if starts else np.empty(0, dtype=np.int64)
-        counts = np.diff(np.searchsorted(where, bounds[row:end + 1]))
-        yield row, counts, np.concatenate(hashes) if hashes else np.empty(0, dtype=np.uint64)
+        where = np.concatenate(spans)
+        counts = np.diff(np.searchsorted(where[:, 0], bounds[row:end + 1]))
+        yield row, counts, np.concatenate(hashes), where
         row = end
 
 
