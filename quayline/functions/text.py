@@ -68,11 +68,10 @@ def parse_truncated(c: str | Column, spark_type: str) -> Column:
     """Integer ``spark_type`` from digit text with an optional fraction, truncated.
 
     ``'3.0'`` is 3 and ``'2.7'`` is 2; other text and out-of-range values are
-    NULL.  Parsing goes through an exact decimal, never through a double.
+    NULL.  The fraction is cut off as text, so no rounding can carry over.
     """
     x = F.trim(col_of(c))
-    dec = x.try_cast("decimal(38,6)")
-    return F.when(x.rlike(NUMBER_SHAPE), dec.try_cast(spark_type))
+    return F.when(x.rlike(NUMBER_SHAPE), F.substring_index(x, ".", 1).try_cast(spark_type))
 
 
 def canonical_int_text(c: str | Column) -> Column:

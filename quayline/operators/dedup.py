@@ -34,10 +34,10 @@ def rows_of_latest_load(df: DataFrame, key: str, load_col: str = "load_id") -> D
     """Every row of the latest load containing each key (repeats kept).
 
     Equals applying loads in order where each load deletes the keys it holds
-    and inserts all its rows.
+    and inserts all its rows.  Rows without a key replace nothing and all stay.
     """
     latest = df.groupBy(key).agg(F.max(load_col).alias(load_col))
-    return df.join(latest, [key, load_col], "left_semi")
+    return df.join(latest, [key, load_col], "left_semi").unionByName(df.where(F.col(key).isNull()))
 
 
 def upsert_latest(target: DataFrame, staged: DataFrame, key: str,
@@ -45,8 +45,8 @@ def upsert_latest(target: DataFrame, staged: DataFrame, key: str,
     """Replace each staged key's target rows with the staged rows of its latest load.
 
     A staged key replaces the target only when its load is not older than
-    the target's, so re-applying any load changes nothing.  NULL keys never
-    match and are kept from both sides, as a ``DELETE ... IN`` would.
+    the target's, so re-applying any load changes nothing.  Rows without a key
+    match no others; a staged load replaces those it brought before.
     """
     t = target.withColumn("_src", F.lit(0))
     s = staged.withColumn("_src", F.lit(1))
@@ -56,7 +56,10 @@ def upsert_latest(target: DataFrame, staged: DataFrame, key: str,
            .agg(F.max(F.struct(F.col(load_col), F.col("_src"))).alias("_w"))
            .select(key, F.col(f"_w.{load_col}").alias(load_col), F.col("_w._src").alias("_src")))
     kept = keyed.join(win, [key, load_col, "_src"], "left_semi")
-    return kept.unionByName(both.where(F.col(key).isNull())).drop("_src")
+    loads = staged.where(F.col(key).isNull()).select(F.col(load_col).alias("_load")).distinct()
+    keyless = t.where(F.col(key).isNull()).join(loads, F.col(load_col).eqNullSafe(F.col("_load")), "left_anti") \
+        .unionByName(s.where(F.col(key).isNull()))
+    return kept.unionByName(keyless).drop("_src")
 
 
 def key_anti_join(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

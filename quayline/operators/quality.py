@@ -60,7 +60,9 @@ def with_failures(df: DataFrame, rules: Sequence[Rule], col: str = "failed_rules
 
 
 def split(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with ``failed_rules``)."""
+    """(valid rows, quarantined rows with ``failed_rules``); no rules fail no row."""
+    if not rules:
+        return df, df.limit(0).withColumn("failed_rules", F.array().cast("array<string>"))
     checked = with_failures(df, rules)
     valid = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
     bad = checked.where(F.size("failed_rules") > 0)

@@ -138,19 +138,27 @@ def run_raw_to_enriched(spark: SparkSession, raw: DataFrame, enriched_path: str,
 
     Valid rows go to ``enriched_path`` and failing rows, with their failed
     rule names, to ``quarantine_path``; both partitioned by load so a rerun
-    replaces only its own loads.
+    replaces its own loads on both sides and no others.  Without ``rules``
+    (None) the comment rules hold.  Every load gets an audit row with its valid
+    rows, also if there are none; a failed run is logged before the error goes on.
     """
     started = lake.now_text()
-    valid, bad = quality.split(raw, rules or enriched_rules())
-    enriched = conform.enrich(valid, primary_keys, ctx).select(*ENRICHED_COLUMNS)
-    lake.write_load_partitions(enriched, enriched_path)
-    lake.write_load_partitions(bad, quarantine_path)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ENRICHED_COLUMNS])
-    loads = raw.select("load_id").distinct()
-    counts = lake.load_counts(spark, enriched_path, schema, loads)
-    lake.append_audit(spark, audit_path, lake.audit_rows_from_counts(
-        counts, "enriched", enriched_path, "succeeded", started, lake.now_text(),
-        ctx.job_name, ctx.run_id))
+    try:
+        valid, bad = quality.split(raw, enriched_rules() if rules is None else rules)
+        enriched = conform.enrich(valid, primary_keys, ctx)
+        loads = raw.select("load_id").distinct()
+        lake.replace_loads(enriched, enriched_path, loads)
+        lake.replace_loads(bad, quarantine_path, loads)
+        counts = loads.join(lake.load_counts(spark, enriched_path, enriched.schema, loads), "load_id", "left") \
+            .select("load_id", F.coalesce("row_count", F.lit(0)).alias("row_count"))
+        lake.append_audit(spark, audit_path, lake.audit_rows_from_counts(
+            counts, "enriched", enriched_path, "succeeded", started, lake.now_text(),
+            ctx.job_name, ctx.run_id))
+    except Exception:
+        lake.append_audit(spark, audit_path, [dict(
+            layer="enriched", target=enriched_path, load_id=None, row_count=None, status="failed",
+            started_at=started, ended_at=lake.now_text(), job_name=ctx.job_name, run_id=ctx.run_id)])
+        raise
 
 
 def raw_to_enriched(spark: SparkSession, tables_dir: str,
@@ -233,8 +241,9 @@ def mapped_warehouse_load(spark: SparkSession, tables_dir: str,
                           pre_sql: str | None = None, truncate: bool = False) -> DataFrame:
     """Landed comments loaded into the model the column mapping describes.
 
-    Creates the target if absent, rebuilds it when the source columns drifted
-    from its schema, runs ``pre_sql``, optionally truncates, then inserts.
+    Creates the target if absent, runs ``pre_sql``, optionally truncates, then
+    inserts.  When the source columns drifted, the target keeps its rows and
+    gains the new columns; columns that the source lacks are filled with NULL.
     """
     out = work_dir(spark, "mapped_warehouse_load")
     table = table or f"mapped_model_{out.rsplit('/', 1)[-1][:12]}"
@@ -242,12 +251,14 @@ def mapped_warehouse_load(spark: SparkSession, tables_dir: str,
     staged = typed.mapping_projection(landed, mapping_for(spark, tables_dir, source_table))
     if pre_sql:
         spark.sql(pre_sql)
-    drift = (spark.catalog.tableExists(table)
-             and spark.table(table).schema.simpleString() != staged.schema.simpleString())
-    if not spark.catalog.tableExists(table) or drift or truncate:
+    if not spark.catalog.tableExists(table):
+        lake.write_versioned_table(spark, staged, table, f"{out}/target")
+        return spark.table(table)
+    staged = lake.fit_to_table(staged, table)
+    if truncate:
         lake.write_versioned_table(spark, staged, table, f"{out}/target")
     else:
-        staged.select(*spark.table(table).columns).write.insertInto(table)
+        staged.write.insertInto(table)
         spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
 

@@ -21,7 +21,6 @@ from quayline.context import RunContext
 from quayline.functions.text import load_id_from_path
 from quayline.operators import conform, dedup, quality
 from quayline.plans import comment_lake
-from quayline.sinks import lake
 from quayline.sources import files
 
 
@@ -103,24 +102,7 @@ def run_landing_to_enriched(spark: SparkSession, spec: EntitySpec, landing_path:
     enrich_ctx = RunContext(job_name=ctx.job_name, run_id=ctx.run_id, run_time=ctx.run_time,
                             source_system=spec.source_system, country=spec.country,
                             zone=ctx.zone)
-    run_raw_to_enriched(spark, raw, f"{base}/enriched", f"{base}/quarantine",
-                        f"{base}/audit", list(spec.primary_keys), enrich_ctx,
-                        list(rules) if rules is not None else list(spec.rules))
+    comment_lake.run_raw_to_enriched(
+        spark, raw, f"{base}/enriched", f"{base}/quarantine", f"{base}/audit", list(spec.primary_keys), enrich_ctx,
+        list(rules) if rules is not None else list(spec.rules))
     return {"status": status, "raw": f"{base}/raw", "enriched": f"{base}/enriched"}
-
-
-def run_raw_to_enriched(spark: SparkSession, raw: DataFrame, enriched_path: str,
-                        quarantine_path: str, audit_path: str, primary_keys: Sequence[str],
-                        ctx: RunContext, rules: Sequence[quality.Rule]) -> None:
-    """Quality split and enrichment for any standardized raw columns."""
-    started = lake.now_text()
-    valid, bad = quality.split(raw, rules) if rules else (raw, raw.limit(0).withColumn(
-        "failed_rules", F.array().cast("array<string>")))
-    enriched = conform.enrich(valid, primary_keys, ctx)
-    lake.write_load_partitions(enriched, enriched_path)
-    lake.write_load_partitions(bad, quarantine_path)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in enriched.columns])
-    counts = lake.load_counts(spark, enriched_path, schema, raw.select("load_id").distinct())
-    lake.append_audit(spark, audit_path, lake.audit_rows_from_counts(
-        counts, "enriched", enriched_path, "succeeded", started, lake.now_text(),
-        ctx.job_name, ctx.run_id))

@@ -21,11 +21,12 @@ RESULT_SCHEMA = ("idempotency_key string, record_id string, success boolean, err
 
 
 class BulkPushError(RuntimeError):
-    def __init__(self, rejected: int, examples: list[tuple[str, str]]):
+    """Some records were rejected; ``rejections`` lists every one of them."""
+
+    def __init__(self, rejected: int, rejections: DataFrame, results_path: str):
         self.rejected = rejected
-        self.examples = examples
-        listed = "; ".join(f"{rid}: {err}" for rid, err in examples)
-        super().__init__(f"{rejected} records rejected, e.g. {listed}")
+        self.rejections = rejections
+        super().__init__(f"{rejected} records rejected; {results_path} lists them with their errors")
 
 
 def _sender(sender, id_col: str, batch_size: int):
@@ -46,11 +47,11 @@ def _sender(sender, id_col: str, batch_size: int):
 
 
 def bulk_push(spark: SparkSession, df: DataFrame, sender, results_path: str, id_col: str,
-              concurrency: int = 8, batch_size: int = 10000, max_listed: int = 20) -> DataFrame:
+              concurrency: int = 8, batch_size: int = 10000) -> DataFrame:
     """Send ``df`` in ``concurrency`` parallel streams; return accepted/rejected totals.
 
-    Raises :class:`BulkPushError` naming up to ``max_listed`` rejected records
-    when any is rejected; the full list stays in the results table.
+    Raises :class:`BulkPushError` when any record is rejected; the error holds all
+    rejected ``record_id`` and ``error`` pairs as rows of the results table.
     """
     text = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
     keyed = text.withColumn("_idempotency_key", F.sha2(F.to_json(F.struct(*text.columns)), 256))
@@ -62,7 +63,5 @@ def bulk_push(spark: SparkSession, df: DataFrame, sender, results_path: str, id_
                          F.count(F.when(~F.col("success"), 1)).alias("rejected"))
     rejected = totals.first().rejected
     if rejected:
-        examples = [(r.record_id, r.error) for r in
-                    written.where(~F.col("success")).limit(max_listed).collect()]
-        raise BulkPushError(rejected, examples)
+        raise BulkPushError(rejected, written.where(~F.col("success")).select("record_id", "error"), results_path)
     return totals

@@ -41,7 +41,7 @@ def _fetcher(fetcher, store_root: str):
                         store.move(tmp, dst)
                         status, size = "fetched", len(data)
                     except Exception as exc:
-                        status, size, error = "failed", None, str(exc)[:500]
+                        status, size, error = "failed", None, str(exc)
                 out["key"].append(key)
                 out["url"].append(url)
                 out["status"].append(status)

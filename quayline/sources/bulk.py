@@ -23,7 +23,6 @@ def _fetch_chunks(client, header: bool):
             out_loc, out_rec = [], []
             for loc in pdf["locator"]:
                 recs = split_records(client.fetch_chunk(loc))[(1 if header else 0):]
-                recs = [r for r in recs if r != ""]
                 out_loc += [loc] * len(recs)
                 out_rec += recs
             yield pd.DataFrame({"locator": out_loc, "record": out_rec})

@@ -23,24 +23,27 @@ _EMPTY_MARK = "\u0001"
 
 
 def split_records(text: str, quote: str = '"', escape: str | None = "\\") -> list[str]:
-    """Split delimited text into records, keeping newlines inside quoted fields."""
-    records, in_quote, i, n = [], False, 0, len(text)
-    start = 0
-    while i < n:
-        ch = text[i]
-        if escape and ch == escape and in_quote and i + 1 < n:
-            i += 2
-            continue
-        if ch == quote:
-            in_quote = not in_quote
-        elif ch == "\n" and not in_quote:
-            line = text[start:i]
-            records.append(line[:-1] if line.endswith("\r") else line)
-            start = i + 1
-        i += 1
-    if start < n:
-        tail = text[start:]
-        records.append(tail[:-1] if tail.endswith("\r") else tail)
+    """Split delimited text into records, keeping newlines inside quoted fields.
+
+    Blank lines are records; the text after the last newline is one if it is not
+    empty.
+    """
+    outside = re.compile(f"{re.escape(quote)}|\n")
+    inside = re.compile((f"{re.escape(escape)}.|" if escape else "") + re.escape(quote), re.DOTALL)
+    records, start, mark = [], 0, outside.search(text)
+    while mark:
+        if mark[0] == "\n":
+            records.append(text[start:mark.start()].removesuffix("\r"))
+            start = mark.end()
+        else:  # a quoted part: go on behind its closing quote
+            mark = inside.search(text, mark.end())
+            while mark and mark[0] != quote:
+                mark = inside.search(text, mark.end())
+            if not mark:
+                break
+        mark = outside.search(text, mark.end())
+    if start < len(text):
+        records.append(text[start:].removesuffix("\r"))
     return records
 
 
@@ -77,7 +80,7 @@ def _records_of_files(encoding: str, skip_rows: int, header: bool, quote: str,
                 text = bytes(content).decode(encoding)
                 lines = split_records(text, quote, escape)
                 drop = skip_rows + (1 if header else 0)
-                body = [r for r in lines[drop:] if r != ""]
+                body = lines[drop:]
                 out_path += [path] * len(body)
                 out_rec += body
             yield pd.DataFrame({"path": out_path, "record": out_rec})
@@ -134,7 +137,6 @@ def _zip_members(pattern: str, encoding: str, header: bool, quote: str, escape:
                             continue
                         text = zf.read(name).decode(encoding)
                         recs = split_records(text, quote, escape)[(1 if header else 0):]
-                        recs = [r for r in recs if r != ""]
                         out["archive"] += [path] * len(recs)
                         out["member"] += [name] * len(recs)
                         out["record"] += recs
@@ -234,8 +236,6 @@ def _workbook_rows(sheet: str, skip_rows: int, columns: Sequence[str]):
                 head = [h.strip() if isinstance(h, str) else h for h in rows[0]]
                 pos = {c: head.index(c) if c in head else None for c in columns}
                 for r in rows[1:]:
-                    if all(v in (None, "") for v in r):
-                        continue
                     for c in columns:
                         i = pos[c]
                         v = r[i] if i is not None and i < len(r) else None

@@ -69,6 +69,16 @@ def landing_manifest(admitted: DataFrame, load_id: str, domain: str, entities: S
             .select("source_key", "entity", "landing_key", "archive_key"))
 
 
+def _same_content(src_fs, src: str, dst_fs, dst: str) -> bool:
+    with src_fs.open_input_stream(src) as a, dst_fs.open_input_stream(dst) as b:
+        while True:
+            one, other = a.read(1 << 20), b.read(1 << 20)
+            if one != other:
+                return False
+            if not one:
+                return True
+
+
 def _copier(src_root: str, dst_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import uuid
@@ -87,7 +97,8 @@ def _copier(src_root: str, dst_root: str):
                 for key in (landing_key, archive_key):
                     dst = f"{dst_base}/{key}"
                     info = dst_fs.get_file_info(dst)
-                    if info.type == fs.FileType.File and info.size == size:
+                    if info.type == fs.FileType.File and info.size == size \
+                            and _same_content(src_fs, src, dst_fs, dst):
                         continue  # already copied by an earlier attempt
                     dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
                     tmp = f"{dst}.tmp-{uuid.uuid4().hex}"
@@ -109,7 +120,7 @@ def _copier(src_root: str, dst_root: str):
 def copy_files(manifest: DataFrame, src_root: str, dst_root: str) -> DataFrame:
     """Copy every manifest row's source to its landing and archive keys, bytes unchanged.
 
-    A destination that already holds a file of the source's size is skipped,
+    A destination that already holds the source's very bytes is skipped,
     and files are written under a temporary name and then moved, so a retried
     task never leaves a partial copy or copies twice.  Sources are left in
     place; clearing the inbound area belongs to its retention policy.

@@ -7,10 +7,11 @@ adds credentials and ``renew()`` replaces an expired signature.  HTTP, auth
 schemes and proxies live in the transport; this module plans and runs the
 requests:
 
-1. one small Spark job asks every key for its first page and reads the
-   reported totals (one row per key reaches the driver only as a count);
+1. one small Spark job asks every key for its first page and derives the number
+   of pages from the reported total and the size of the page that came back;
 2. the page numbers of every key are exploded into a request table and
-   spread over tasks, so a key with many pages is fetched by many tasks;
+   spread over tasks, so a key with many pages is fetched by many tasks; a key
+   without a reported total is read page after page until one is empty;
 3. each task fetches its pages with bounded retries and emits one row per
    record as JSON text, parsed by ``from_json`` with the declared schema.
 
@@ -20,6 +21,7 @@ Fetching is read-only, so a retried task simply fetches its pages again.
 from __future__ import annotations
 
 import json
+import math
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -58,14 +60,15 @@ def _dig(envelope: dict, dotted: str):
 
 
 def fetch_page(transport, signer, request: dict, spec: PagingSpec) -> dict:
-    """One page with bounded retries; an expired signature is renewed first."""
+    """One page with bounded attempts; an expired signature is renewed first."""
     attempt = 0
     while True:
         signed = signer.sign(dict(request)) if signer is not None else request
         try:
             return transport.get(signed)
         except SignatureExpired:
-            if signer is None:
+            attempt += 1
+            if signer is None or attempt >= spec.max_attempts:
                 raise
             signer.renew()
         except TransientError:
@@ -75,19 +78,21 @@ def fetch_page(transport, signer, request: dict, spec: PagingSpec) -> dict:
             time.sleep(spec.retry_wait_s)
 
 
-def _totals(transport, signer, key_cols: Sequence[str], spec: PagingSpec):
+def _page_counts(transport, signer, key_cols: Sequence[str], spec: PagingSpec):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            totals = []
+            pages = []
             for row in pdf[list(key_cols)].itertuples(index=False):
                 req = dict(zip(key_cols, row), page=spec.first_page, size=spec.page_size)
                 env = fetch_page(transport, signer, req, spec)
                 total = _dig(env, spec.total_field)
+                received = len(_dig(env, spec.records_field) or [])
                 if total is None:
-                    total = len(_dig(env, spec.records_field) or [])
-                totals.append(int(total))
+                    pages.append(-1 if received else 0)
+                else:  # the server may cap its pages below the requested size
+                    pages.append(math.ceil(int(total) / (received or spec.page_size)))
             out = pdf[list(key_cols)].copy()
-            out["total"] = totals
+            out["pages"] = pages
             yield out
     return run
 
@@ -95,45 +100,47 @@ def _totals(transport, signer, key_cols: Sequence[str], spec: PagingSpec):
 def _pages(transport, signer, key_cols: Sequence[str], spec: PagingSpec):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = {c: [] for c in key_cols}
-            rows.update(page=[], position=[], record=[])
             for rec in pdf.to_dict("records"):
-                req = {c: rec[c] for c in key_cols}
-                req.update(page=int(rec["page"]), size=spec.page_size)
-                env = fetch_page(transport, signer, req, spec)
-                items = _dig(env, spec.records_field) or []
-                for i, item in enumerate(items):
-                    for c in key_cols:
-                        rows[c].append(rec[c])
-                    rows["page"].append(int(rec["page"]))
-                    rows["position"].append(i)
-                    rows["record"].append(json.dumps(item, ensure_ascii=False))
-            yield pd.DataFrame(rows)
+                key = {c: rec[c] for c in key_cols}
+                page, until_empty = int(rec["page"]), bool(rec["until_empty"])
+                while True:
+                    env = fetch_page(transport, signer, dict(key, page=page, size=spec.page_size), spec)
+                    items = _dig(env, spec.records_field) or []
+                    if items:
+                        yield pd.DataFrame({
+                            **{c: [v] * len(items) for c, v in key.items()}, "page": page,
+                            "position": range(len(items)),
+                            "record": [json.dumps(item, ensure_ascii=False) for item in items]})
+                    if not (until_empty and items):
+                        break
+                    page += 1
     return run
 
 
 def keyed_paged_scan(spark: SparkSession, keys: DataFrame, transport, schema: T.StructType,
                      spec: PagingSpec = PagingSpec(), signer=None,
                      partitions: int | None = None) -> DataFrame:
-    """Every record of one paged endpoint per row of ``keys`` (string columns).
+    """Every record of one paged endpoint per row of ``keys``.
 
-    Returns the key columns, ``page``, ``position`` and the record's fields.
-    Keys with no records add no rows.
+    The transport gets the key values as text.  Returns the key columns with
+    their own types, ``page``, ``position`` and the record's fields.  Keys with
+    no records add no rows.
     """
-    key_cols = keys.columns
+    key_cols, key_types = keys.columns, dict(keys.dtypes)
+    keys = keys.select(*[F.col(c).cast("string").alias(c) for c in key_cols])
     key_schema = ", ".join(f"`{c}` string" for c in key_cols)
-    totals = keys.mapInPandas(_totals(transport, signer, key_cols, spec),
-                              f"{key_schema}, total long")
-    n_pages = F.ceil(F.col("total") / F.lit(spec.page_size)).cast("int")
-    requests = (totals.where(F.col("total") > 0)
-                .select(*key_cols, F.explode(F.sequence(
-                    F.lit(spec.first_page), n_pages + F.lit(spec.first_page - 1))).alias("page")))
+    counted = keys.mapInPandas(_page_counts(transport, signer, key_cols, spec),
+                               f"{key_schema}, pages int")
+    last = F.greatest(F.col("pages"), F.lit(1)) + F.lit(spec.first_page - 1)
+    requests = (counted.where(F.col("pages") != 0)
+                .select(*key_cols, (F.col("pages") < 0).alias("until_empty"),
+                        F.explode(F.sequence(F.lit(spec.first_page), last)).alias("page")))
     n = partitions or spark.sparkContext.defaultParallelism
     records = requests.repartition(n).mapInPandas(
         _pages(transport, signer, key_cols, spec),
         f"{key_schema}, page int, position int, record string")
     parsed = F.from_json("record", schema)
-    return records.select(*key_cols, "page", "position",
+    return records.select(*[F.col(c).cast(key_types[c]).alias(c) for c in key_cols], "page", "position",
                           *[parsed[f.name].alias(f.name) for f in schema.fields])
 
 
