@@ -33,6 +33,8 @@ from quayline.sources.tables import read_table
 
 SKETCH_LONGS = 8
 NEIGHBOURS = 2
+# Up to this many keys (16 bytes each) are sent to every executor.
+BROADCAST_SETS = 1_000_000
 
 
 @lru_cache
@@ -74,30 +76,42 @@ def _block_signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
 
 
-def _document_rows(size: int, threshold: float):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()),
-                        ("blocks", pa.list_(pa.int64()))])
+def _grams_of_rows(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray], list[int | None]]]:
+    """The first row, n-gram sets and set keys of runs of rows."""
+    for row, counts, hashes, _ in text_words(column):
+        sets = [shingles(words, size) for words in np.split(hashes, np.cumsum(counts)[:-1])]
+        yield row, sets, [int(mix(mix(s ^ np.uint64(77)).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None
+                          for s in sets]
 
+
+def _key_rows(size: int):
+    """Rows (doc_id, n_shingles, set_key) of (doc_id, text); equal sets have equal keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # sets whose signatures this task has given
         for batch in batches:
-            ids = batch.column(0)
-            for row, counts, hashes, _ in text_words(batch.column(1)):
-                sizes, keys, blocks, at = [], [], [], 0
-                for n in counts:
-                    grams = shingles(hashes[at:at + n], size)
-                    at += n
-                    key = int(mix(mix(grams ^ np.uint64(77)).sum(keepdims=True)).view(np.int64)[0]) if n else None
-                    sizes.append(len(grams))
-                    keys.append(key)
-                    blocks.append(None if not n or key in seen else
-                                  _block_signatures(grams, threshold).view(np.int64))
-                    seen.add(key)
+            for row, sets, keys in _grams_of_rows(batch.column(1), size):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(sets)), pa.array(map(len, sets), pa.int64()),
+                     pa.array(keys, pa.int64())], names=["doc_id", "n_shingles", "set_key"])
+
+    return run, "doc_id long, n_shingles long, set_key long"
+
+
+def _block_rows(size: int, threshold: float):
+    """Rows (block, set_key) of (text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}  # a task gives the blocks of equal sets once
+        for batch in batches:
+            for _, sets, keys in _grams_of_rows(batch.column(0), size):
+                blocks, owners = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+                for grams, key in zip(sets, keys):
+                    if key not in seen:
+                        seen.add(key)
+                        blocks.append(_block_signatures(grams, threshold).view(np.int64))
+                        owners.append(np.full(len(blocks[-1]), key))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(counts)), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array(blocks, pa.list_(pa.int64()))], schema=schema)
+                    [pa.array(np.concatenate(blocks)), pa.array(np.concatenate(owners))], names=["block", "set_key"])
 
-    return run, "doc_id long, n_shingles long, set_key long, blocks array<long>"
+    return run, "block long, set_key long"
 
 
 def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,14 +217,19 @@ def similar_documents(documents: DataFrame, size: int = 5, threshold: float = 0.
     that repeat a doc_id count as one document.  An empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = written(texts.mapInArrow(*_document_rows(size, threshold)), "ngram_rows")
-    near = written(rows.select(F.explode("blocks").alias("block"), "set_key").repartition("block")
+    rows = written(texts.mapInArrow(*_key_rows(size)), "ngram_rows")
+    # The blocks go straight into the shuffle: hashing the texts again is cheaper
+    # than a table of all blocks.
+    near = written(texts.select("text").mapInArrow(*_block_rows(size, threshold)).repartition("block")
                    .sortWithinPartitions("block", "set_key")
                    .mapInArrow(_neighbour_rows, "block long, a long, b long"), "ngram_blocks")
 
     keys = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     paired = near.select(F.explode(F.array("a", "b")).alias("set_key")).where("set_key is not null").distinct()
-    sets = written(keys.join(paired, "set_key").join(texts, F.col("node") == F.col("doc_id"))
+    wanted = written(keys.join(paired, "set_key"), "ngram_wanted")
+    if wanted.count() <= BROADCAST_SETS:
+        wanted = F.broadcast(wanted)  # else the texts of all documents are shuffled
+    sets = written(texts.join(wanted, F.col("node") == F.col("doc_id"))
                    .select("set_key", "node", "text").mapInArrow(*_set_rows(size)), "ngram_sets")
     brief = sets.select("set_key", "node", "n", "sketch")
 
