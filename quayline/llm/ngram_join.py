@@ -31,10 +31,12 @@ from quayline.llm.storage import written
 from quayline.llm.word_hash import mix, shingles, text_words
 from quayline.sources.tables import read_table
 
-SKETCH_LONGS = 8
+# Parity sketches of a set: a brief one that goes with every member of a block and
+# a fine one for the candidate pairs, which also tells long texts apart.
+SKETCH_LONGS, FINE_LONGS = 8, 64
 NEIGHBOURS = 2
-# Up to this many keys (16 bytes each) are sent to every executor.
-BROADCAST_SETS = 1_000_000
+# Up to this many rows of two numbers are sent to every executor.
+BROADCAST_ROWS = 1_000_000
 
 
 @lru_cache
@@ -159,28 +161,30 @@ def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             return
 
 
+def _parities(grams: np.ndarray, longs: int) -> np.ndarray:
+    """Whether the set has an odd number of n-grams in each of 64 * ``longs`` bins.
+    Two sets differ in at least as many n-grams as in bins."""
+    bins = np.bincount((grams & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs)
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_rows(size: int):
-    """Rows (set_key, node, n, sketch, grams) of (set_key, node, text)."""
+    """Rows (set_key, node, n, sketch, fine, grams) of (set_key, node, text)."""
+    lists = pa.list_(pa.int64())
     schema = pa.schema([("set_key", pa.int64()), ("node", pa.int64()), ("n", pa.int64()),
-                        ("sketch", pa.list_(pa.int64())), ("grams", pa.list_(pa.int64()))])
+                        ("sketch", lists), ("fine", lists), ("grams", lists)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, counts, hashes, _ in text_words(batch.column(2)):
-                sets, sketches, at = [], [], 0
-                for n in counts:
-                    grams = shingles(hashes[at:at + n], size)
-                    at += n
-                    odd = np.bincount((grams & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64),
-                                      minlength=64 * SKETCH_LONGS) & 1
-                    sets.append(grams.view(np.int64))
-                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            for row, sets, _ in _grams_of_rows(batch.column(2), size):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(counts)), batch.column(1).slice(row, len(counts)),
-                     pa.array([len(s) for s in sets], pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
-                     pa.array(sets, pa.list_(pa.int64()))], schema=schema)
+                    [batch.column(0).slice(row, len(sets)), batch.column(1).slice(row, len(sets)),
+                     pa.array(map(len, sets), pa.int64()),
+                     *(pa.array([_parities(grams, longs) for grams in sets], lists)
+                       for longs in (SKETCH_LONGS, FINE_LONGS)),
+                     pa.array([grams.view(np.int64) for grams in sets], lists)], schema=schema)
 
-    return run, "set_key long, node long, n long, sketch array<long>, grams array<long>"
+    return run, "set_key long, node long, n long, sketch array<long>, fine array<long>, grams array<long>"
 
 
 def _may_link(threshold: float) -> Column:
@@ -192,15 +196,27 @@ def _may_link(threshold: float) -> Column:
         (apart <= total * F.lit((1 - threshold) / (1 + threshold)) + 1e-9)
 
 
+def _few(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` and have it broadcast if it is small; else it is shuffled."""
+    df = written(df, job)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes (a, b) whose accumulated overlap reaches the threshold."""
-    grams = sets.select("node", "grams")
-    shared = F.size(F.array_intersect("p.grams", "q.grams"))
-    union = F.size("p.grams") + F.size("q.grams") - shared
-    percent = F.lit(round(threshold * 10_000))
-    return pairs.join(grams.alias("p"), F.col("a") == F.col("p.node")) \
-        .join(grams.alias("q"), F.col("b") == F.col("q.node")) \
-        .where(shared.cast("long") * 10_000 >= percent * union).select("a", "b")
+    def of_both(pairs: DataFrame, column: str) -> DataFrame:
+        """Pairs with ``column`` of a as ``p`` and of b as ``q``."""
+        sides = [sets.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col(column).alias(name))
+                 .join(pairs, end) for end, name in (("a", "p"), ("b", "q"))]
+        return sides[0].join(sides[1], ["a", "b"])
+
+    apart = F.aggregate(F.zip_with("p", "q", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    bound = (F.col("n_a") + F.col("n_b")) * F.lit((1 - threshold) / (1 + threshold)) + 1e-9
+    near = of_both(_few(pairs, "ngram_pairs"), "fine").where(apart <= bound).select("a", "b")
+    shared = F.size(F.array_intersect("p", "q"))
+    union = F.size("p") + F.size("q") - shared
+    return of_both(_few(near, "ngram_pairs"), "grams") \
+        .where(shared.cast("long") * 10_000 >= F.lit(round(threshold * 10_000)) * union).select("a", "b")
 
 
 def similar_documents(documents: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -226,9 +242,7 @@ def similar_documents(documents: DataFrame, size: int = 5, threshold: float = 0.
 
     keys = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     paired = near.select(F.explode(F.array("a", "b")).alias("set_key")).where("set_key is not null").distinct()
-    wanted = written(keys.join(paired, "set_key"), "ngram_wanted")
-    if wanted.count() <= BROADCAST_SETS:
-        wanted = F.broadcast(wanted)  # else the texts of all documents are shuffled
+    wanted = _few(keys.join(paired, "set_key"), "ngram_wanted")
     sets = written(texts.join(wanted, F.col("node") == F.col("doc_id"))
                    .select("set_key", "node", "text").mapInArrow(*_set_rows(size)), "ngram_sets")
     brief = sets.select("set_key", "node", "n", "sketch")
