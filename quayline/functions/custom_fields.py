@@ -71,6 +71,19 @@ def scalar_label(field: Column) -> Column:
     return option_label(field, field["content"])
 
 
+def first_label(field: Column) -> Column:
+    """Label, without white space, of the first key of list content or of scalar content."""
+    keys = F.coalesce(content_keys(field["content"]), F.array(field["content"]))
+    return F.regexp_replace(option_label(field, F.try_element_at(keys, F.lit(1))), WHITESPACE, "")
+
+
+def content_or_blank(field: Column) -> Column:
+    """Canonical content; ``''`` when the element or its content is missing, NULL for null tokens."""
+    content = field["content"]
+    return F.when(field.isNull() | content.isNull(), F.lit("")) \
+        .when(~content.isin("None", "nan", "NULL"), canonical_int_text(content))
+
+
 def empty_to_null(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, arr)
 

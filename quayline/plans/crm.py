@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.context import RunContext
@@ -41,15 +41,6 @@ def text_date(c: Column) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def _canon_or_blank(field: Column, null_tokens=("None", "nan", "NULL")) -> Column:
-    """Canonical content; ``''`` when the element is absent, NULL for null tokens."""
-    content = field["content"]
-    canon = canonical_int_text(content)
-    return (F.when(field.isNull() | content.isNull(), F.lit(""))
-            .when(content.isin(list(null_tokens)), F.lit(None).cast("string"))
-            .otherwise(canon))
-
-
 # --- contacts ---------------------------------------------------------------
 
 def normalize_contacts_df(contacts: DataFrame) -> DataFrame:
@@ -78,9 +69,9 @@ def normalize_contacts_df(contacts: DataFrame) -> DataFrame:
         .otherwise(F.col("corpId")).alias("corp_id"),
         F.col("gender"),
         lk.value_label("gender", lk.GENDER_LABELS).alias("gender_label"),
-        _canon_or_blank(c101).alias("customer_level"),
+        cf.content_or_blank(c101).alias("customer_level"),
         cf.scalar_label(c101).alias("customer_level_label"),
-        _canon_or_blank(c106).alias("source_channel"),
+        cf.content_or_blank(c106).alias("source_channel"),
         cf.scalar_label(c106).alias("source_channel_label"),
         cf.empty_to_null(cf.decoded_labels(c102, strip_whitespace=True)).alias("interests"),
         flag("1").alias("is_potential"),
@@ -106,6 +97,51 @@ def contacts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contacts_latest_df(read_table(spark, tables_dir, "contacts"))
 
 
+def contact_periods(contacts: DataFrame) -> DataFrame:
+    """Validity periods of each contact's name, company and gender.
+
+    Versions are ordered by ``updateTime``; of several at one time the greatest
+    load counts, then the greatest values.  Repeated deliveries are folded before the shuffle.  Versions in
+    a row with equal values are one period, open-ended for the last one.
+    """
+    tracked = ["name", "corpId", "gender"]
+    versions = contacts.groupBy("externalUserId", "updateTime") \
+        .agg(F.max(F.struct("load_id", *tracked)).alias("v")) \
+        .select("externalUserId", "updateTime", F.struct(*(f"v.{c}" for c in tracked)).alias("v"))
+    by_time = Window.partitionBy("externalUserId").orderBy("updateTime")
+    first = F.row_number().over(by_time) == 1
+    changed = first | ~F.col("v").eqNullSafe(F.lag("v").over(by_time))
+    periods = versions.withColumn("changed", changed.cast("int")) \
+        .withColumn("period", F.sum("changed").over(by_time)) \
+        .groupBy("externalUserId", "period") \
+        .agg(F.min("updateTime").alias("valid_from"), F.max("v").alias("v"), F.count("*").alias("versions"))
+    following = Window.partitionBy("externalUserId").orderBy("period")
+    return periods.select(
+        F.col("externalUserId").alias("external_user_id"), "v.name", F.col("v.corpId").alias("corp_id"), "v.gender",
+        "valid_from", F.lead("valid_from").over(following).alias("valid_to"), "versions")
+
+
+def contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each contact had which name, company and gender."""
+    return contact_periods(read_table(spark, tables_dir, "contacts"))
+
+
+CONTACT_HISTORY_SQL = """
+WITH v AS (SELECT externalUserId AS id, updateTime AS t, arg_max(
+               {'n': name, 'c': corpId, 'g': gender},
+               {'l': load_id, 'n0': name IS NOT NULL, 'n': name, 'c0': corpId IS NOT NULL, 'c': corpId,
+                'g0': gender IS NOT NULL, 'g': gender}) AS v
+           FROM contacts GROUP BY ALL),
+c AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w THEN 1 ELSE 0 END AS new
+      FROM v WINDOW w AS (PARTITION BY id ORDER BY t)),
+p AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY t) AS period FROM c),
+g AS (SELECT id, period, any_value(v) AS v, min(t) AS valid_from, count(*) AS versions FROM p GROUP BY id, period)
+SELECT id AS external_user_id, v.n AS name, v.c AS corp_id, v.g AS gender, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY period) AS valid_to, versions
+FROM g
+"""
+
+
 def custom_fields_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One decoded row per contact record and custom-field element."""
     contacts = read_table(spark, tables_dir, "contacts")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from quayline.functions import custom_fields as cf
 from quayline.functions import text
-from quayline.functions.text import canonical_int_text
 
 
 @dataclass(frozen=True)
@@ -50,6 +49,10 @@ def custom_labels(name: str, fields: str, code: str) -> Out:
     return Out(name, "custom_labels", fields, code)
 
 
+def first_label(name: str, fields: str, code: str) -> Out:
+    return Out(name, "first_label", fields, code)
+
+
 def last(name: str, source: str, field: str) -> Out:
     """``field`` of the last element of the list at ``source``."""
     return Out(name, "last", source, value=field)
@@ -80,12 +83,13 @@ def compile_out(o: Out, local_time: str) -> Column:
     if o.kind == "path":
         return F.col(o.source)
     if o.kind == "custom":
-        el = cf.last_field(o.source, o.code)
-        return F.when(el.isNull(), F.lit("")).otherwise(canonical_int_text(el["content"]))
+        return cf.content_or_blank(cf.last_field(o.source, o.code))
     if o.kind == "custom_label":
         return cf.scalar_label(cf.last_field(o.source, o.code))
     if o.kind == "custom_labels":
-        return cf.decoded_labels(cf.last_field(o.source, o.code), strip_whitespace=True)
+        return cf.empty_to_null(cf.decoded_labels(cf.last_field(o.source, o.code), strip_whitespace=True))
+    if o.kind == "first_label":
+        return cf.first_label(cf.last_field(o.source, o.code))
     if o.kind == "last":
         return cf.last_element(o.source)[o.value]
     if o.kind == "pluck":
@@ -125,6 +129,28 @@ OPPORTUNITY = [
     constant("feed_type", "2"),
 ]
 
+# Whether the customer of an opportunity handed in the application form.
+OPPORTUNITY_FORM = [
+    path("name"), path("corp_id", "corpId"), path("create_time", "createTime"),
+    custom("is_submit_application_form", "customField", "O202"), constant("feed_type", "2"),
+    run_time("etl_time"), path("load_id"),
+]
+
+# Devices of a hospital.
+EQUIPMENT = [
+    path("id"), custom("devices_num", "bizField", "C108"), custom_label("host_brand_1", "bizField", "C101"),
+    custom("host_brand_2", "bizField", "C105"), custom_label("injector_brand", "bizField", "C106"),
+    first_label("injector_model", "bizField", "C107"), custom_labels("host_model", "bizField", "C102"),
+    run_time("etl_time"), path("load_id"),
+]
+
+# The follower that a chat customer's record lists last.
+CHAT_FOLLOWER = [
+    path("user_id", "externalUserId"), last("agent_user_id", "flowUsers", "userId"),
+    last("follow_time", "flowUsers", "addTime"), feed_url("feed", "requestUrl"), run_time("etl_time"),
+    path("load_id"),
+]
+
 BROWSING = [
     path("id"), path("desc"),
     last("customer_name", "dataRadarResponse.material4DataRadarResponseList", "customerName"),

@@ -204,3 +204,14 @@ def test_sql_statements(spark, data_root):
         assert_same_rows(crm.rolling_window_calls(spark, tables), con, crm.ROLLING_WINDOW_CALLS_SQL)
         assert_same_rows(crm.area_tree_flatten(spark, tables), con, crm.AREA_TREE_FLATTEN_SQL)
         assert_same_rows(crm.backfill_windows(spark, tables), con, crm.BACKFILL_WINDOWS_SQL)
+        assert_same_rows(crm.contact_history(spark, tables), con, crm.CONTACT_HISTORY_SQL)
+
+
+def test_contact_periods(spark):
+    # Made-up versions: a value that returns later starts a new period.
+    rows = [("c1", "A", None, 1, "t1", "1"), ("c1", "A", None, 1, "t1", "1"), ("c1", "A", None, 1, "t2", "2"),
+            ("c1", "B", None, 1, "t3", "2"), ("c1", "C", None, 1, "t3", "3"), ("c1", "A", None, 1, "t4", "4")]
+    contacts = spark.createDataFrame(rows, "externalUserId string, name string, corpId string, gender int, "
+                                           "updateTime string, load_id string")
+    got = sorted((r.valid_from, r.valid_to, r.name, r.versions) for r in crm.contact_periods(contacts).collect())
+    assert got == [("t1", "t3", "A", 2), ("t3", "t4", "C", 1), ("t4", None, "A", 1)]

@@ -31,6 +31,19 @@ def test_spec_kinds(spark):
     assert list(r.asDict())[-1] == "source"
 
 
+def test_equipment(spark):
+    # Made-up records with padded keys, an unknown key, a null token and no fields at all.
+    labels = [("1", "Model A", None), ("02", "Model B", None)]
+    fields = [(1, "C107", "x", "checkbox", "[2,1]", labels), (2, "C102", "x", "checkbox", '["9","1"]', labels),
+              (3, "C108", "x", "text", " 04", None), (4, "C105", "x", "text", "None", None)]
+    rows = spark.createDataFrame([("e1", fields, "1"), ("e2", None, "1")],
+                                 f"id string, bizField array<{FIELD}>, load_id string")
+    full, bare = rs.normalize_records(rows, rs.EQUIPMENT).orderBy("id").collect()
+    assert (full.injector_model, full.host_model, full.devices_num, full.host_brand_2) == \
+        ("ModelB", ["ModelA"], "4", None)
+    assert (bare.injector_model, bare.host_model, bare.devices_num, bare.host_brand_1) == (None, None, "", None)
+
+
 def test_browsing_and_chat_customer(spark):
     # Made-up records shaped like the browsing and chat-customer endpoints.
     browsing = spark.createDataFrame(
