@@ -1,11 +1,11 @@
 """Removal of passages that occur more than once in a corpus.
 
-Texts are cut into units: from the start of a line, sentence or clause to the
-first such end that is at least eight words on.  Units overlap where clauses are
-short, so that a passage pasted into the middle of a sentence is recognized
-from its first clause on.  Units are normalized (case, white space), their
-digests are grouped over the whole corpus, and only the earliest occurrence, by
-doc_id and place, stays.
+Of every ten neighbouring runs of ten words, the one with the least hash is a
+mark.  Equal passages have equal marks wherever they stand and however they are
+punctuated, and the marks of a passage leave no gap.  The digests of the marks are
+grouped over the whole corpus; only the earliest occurrence, by doc_id and place,
+stays.  Adjoining repeated marks make a stretch, whose ends are then moved word by
+word as far as the kept copy goes on alike.
 """
 
 from __future__ import annotations
@@ -14,19 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.llm.storage import written
 from quayline.llm.word_hash import mix, text_bytes, text_words
 from quayline.sources.tables import read_table
 
-UNIT_WORDS = 8
-# Least words of a repeated stretch that is removed.  The clauses at its edges may
-# be cut, so this is well below the length of the passages to be found.
+# Words of a mark, and the number of neighbouring runs of which one is a mark.
+MARK_WORDS = 10
+# Least words of a repeated stretch that is removed.
 STRETCH_WORDS = 30
 
-_STOPS = np.isin(np.arange(256), np.frombuffer(b".,;:!?", dtype=np.uint8))
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -37,75 +36,131 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, digests, first words, end words, start and end offsets)."""
+def _marks(words: np.ndarray, sums: np.ndarray, down: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and digests of the marks of several texts; ``owner`` tells the texts apart."""
+    reach = 2 * MARK_WORDS - 1
+    if len(words) < reach:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+    runs = mix((sums[MARK_WORDS:] - sums[:-MARK_WORDS]) * down[:len(words) - MARK_WORDS + 1])
+    least = np.lib.stride_tricks.sliding_window_view(runs, MARK_WORDS).argmin(axis=1) + np.arange(len(words) - reach + 1)
+    firsts = np.unique(least[owner[:len(least)] == owner[reach - 1:]])
+    return firsts, runs[firsts]
+
+
+def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, digests, first words, whether the mark overlaps an equal one before it)."""
     up, down = _powers(_FACTOR, 1 << 12), _powers(_INVERSE, 1 << 12)
+    for batch in batches:
+        for row, counts, words, _ in text_words(batch.column(1)):
+            if len(words) >= len(up):
+                up, down = _powers(_FACTOR, 2 * len(words)), _powers(_INVERSE, 2 * len(words))
+            sums = np.zeros(len(words) + 1, dtype=np.uint64)
+            np.cumsum(words * up[:len(words)], out=sums[1:])
+            owner = np.repeat(np.arange(len(counts)), counts)
+            firsts, digests = _marks(words, sums, down, owner)
+            own = owner[firsts]
+            over = np.zeros(len(firsts), dtype=bool)
+            over[1:] = (digests[1:] == digests[:-1]) & (np.diff(firsts) < MARK_WORDS) & (own[1:] == own[:-1])
+            lists = pa.array(np.searchsorted(own, np.arange(len(counts) + 1)), pa.int32())
+            places = firsts - (np.cumsum(counts) - counts)[own]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(row, len(counts)),
+                 *(pa.ListArray.from_arrays(lists, pa.array(c))
+                   for c in (digests.view(np.int64), places.astype(np.int32), over))],
+                names=["doc_id", "digest", "first", "over"])
+
+
+def _surrounding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc_id, text, places): for each place ``at`` between two words, the
+    words before it (side -1) or after it (side 1), nearest first, and the offsets
+    at which a stretch begins or ends that takes in none, one, two ... of them."""
     for batch in batches:
         data, bounds = text_bytes(batch.column(1))
         for row, counts, hashes, spans in text_words(batch.column(1)):
             begin = int(bounds[row])
             piece = data[begin:bounds[row + len(counts)]]
             points = np.concatenate(([0], np.cumsum((piece & 0xC0) != 0x80)))  # code points before a byte
-            lines = np.concatenate(([0], np.cumsum(piece == 10)))
-            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-            at = 0
-            for i, n in enumerate(counts):
-                words, span = hashes[at:at + n], spans[at:at + n] - begin
-                at += n
-                if n >= len(up):
-                    up, down = _powers(_FACTOR, 2 * n), _powers(_INVERSE, 2 * n)
-                last = np.ones(n, dtype=bool)
-                last[:-1] = _STOPS[piece[span[:-1, 1] - 1]] | (lines[span[1:, 0]] > lines[span[:-1, 1]])
-                ends = np.flatnonzero(last) + 1
-                firsts = np.concatenate(([0], ends[:-1])) if n else ends
-                stops = np.searchsorted(ends, firsts + UNIT_WORDS)
-                firsts, stops = firsts[stops < len(ends)], ends[stops[stops < len(ends)]]
-                sums = np.zeros(n + 1, dtype=np.uint64)
-                np.cumsum(words * up[:n], out=sums[1:])
-                digests = mix((sums[stops] - sums[firsts]) * down[firsts] + (stops - firsts).astype(np.uint64))
-                offset = points[bounds[row + i] - begin]
-                for column, values in zip(columns, (digests.view(np.int64), firsts, stops,
-                                                    points[span[firsts, 0]] - offset,
-                                                    points[span[stops - 1, 1]] - offset)):
-                    column.append(values)
-            lists = pa.array(np.concatenate(([0], np.cumsum([len(c) for c in columns[0]]))), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(counts)),
-                 *(pa.ListArray.from_arrays(lists, pa.array(np.concatenate(c), pa.int64())) for c in columns)],
-                names=["doc_id", "digest", "first", "stop", "start", "end"])
+            stops, out = np.cumsum(counts), []
+            for i, places in enumerate(batch.column(2).slice(row, len(counts)).to_pylist()):
+                low, high = int(stops[i] - counts[i]), int(stops[i])
+                shift, doc_id = points[bounds[row + i] - begin], batch.column(0)[row + i].as_py()
+                for place in places:
+                    at = low + place["at"]
+                    if place["side"] < 0:
+                        least = max(low, at - MARK_WORDS + 1)
+                        words, ends = hashes[least:at][::-1], spans[least:at + 1, 0][::-1]
+                    else:
+                        most = min(high, at + MARK_WORDS - 1)
+                        words, ends = hashes[at:most], spans[at - 1:most, 1]
+                    out.append((doc_id, place["at"], place["side"], words.view(np.int64), points[ends - begin] - shift))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], kind) for k, kind in enumerate(
+                (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
+                names=["doc_id", "at", "side", "words", "offsets"])
+
+
+def _joined_up(pieces: DataFrame, *more: Column) -> DataFrame:
+    """Make one piece of those that overlap or adjoin; ``more`` are further aggregates."""
+    in_order = Window.partitionBy("doc_id").orderBy("first", "stop")
+    gap = F.col("first") > F.coalesce(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    return pieces.withColumn("gap", gap.cast("int")).withColumn("piece", F.sum("gap").over(in_order)) \
+        .groupBy("doc_id", "piece").agg(F.min("first").alias("first"), F.max("stop").alias("stop"), *more).drop("piece")
+
+
+def _grown(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """Move the ends of each piece outwards while the next word is the kept copy's
+    next word too, and add the offsets in the text.
+
+    The next mark is less than ``MARK_WORDS`` words on, so no end moves further.
+    """
+    ends = pieces.select("doc_id", F.col("first").alias("piece"), F.inline(F.array(
+        F.struct(F.lit(-1).alias("side"), F.col("first").alias("at"), F.col("head.doc_id").alias("kept_doc_id"),
+                 F.col("head.first").alias("kept_at")),
+        F.struct(F.lit(1).alias("side"), F.col("stop").alias("at"), F.col("tail.doc_id").alias("kept_doc_id"),
+                 (F.col("tail.first") + MARK_WORDS).alias("kept_at")))))
+    places = ends.select("doc_id", "at", "side").union(ends.select("kept_doc_id", "kept_at", "side")) \
+        .groupBy("doc_id").agg(F.collect_set(F.struct("at", "side")).alias("places"))
+    around = written(texts.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        _surrounding_rows, "doc_id long, at int, side int, words array<long>, offsets array<long>"), "substring_ends")
+    kept = around.select(F.col("doc_id").alias("kept_doc_id"), F.col("at").alias("kept_at"), "side",
+                         F.col("words").alias("kept_words"))
+    alike = F.zip_with("words", "kept_words", lambda x, y: F.coalesce(x == y, F.lit(False)))
+    more = (F.array_position(F.concat(alike, F.array(F.lit(False))), False) - 1).cast("int")
+    moved = ends.join(around, ["doc_id", "at", "side"]).join(kept, ["kept_doc_id", "kept_at", "side"]) \
+        .withColumn("more", more).withColumn("offset", F.get("offsets", F.col("more"))) \
+        .withColumn("at", F.col("at") + F.col("side") * F.col("more"))
+    left = F.col("side") < 0
+    return moved.groupBy("doc_id", "piece").agg(
+        F.min("at").alias("first"), F.max("at").alias("stop"), F.min("offset").alias("start"),
+        F.max("offset").alias("end"), F.max(F.when(left, F.col("kept_doc_id"))).alias("kept_doc_id")).drop("piece")
 
 
 def repeated_stretches(documents: DataFrame, least_words: int = STRETCH_WORDS) -> DataFrame:
     """Find the stretches of text that an earlier place in the corpus has too.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  A
-    stretch is made of adjoining or overlapping units that are not the first of
-    their kind and has at least ``least_words`` words.  Null, empty and short
-    texts have none.
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Words
+    are runs of anything but ASCII white space, with A-Z as a-z.  A stretch is made
+    of adjoining or overlapping passages that are not the first of their kind and
+    has at least ``least_words`` words.  A few words said over and over do not
+    repeat themselves.  Null, empty and short texts have no stretches.
 
     Returns a row per stretch: ``doc_id``, ``start`` and ``end`` (code points of
-    the original text, end exclusive), ``n_words`` and ``kept_doc_id``, the
-    document that keeps the stretch's first unit.  An empty table gives no rows.
+    the original text, end exclusive), ``n_words`` and ``kept_doc_id``, a document
+    that has the stretch's first words at an earlier place.  An empty table gives no rows.
     """
-    arrays = written(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _unit_rows, "doc_id long, digest array<long>, first array<long>, stop array<long>, start array<long>, "
-                    "end array<long>"), "substring_units")
-    keys = arrays.select("doc_id", F.posexplode("digest").alias("unit", "digest"))
-    earliest = keys.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("kept"), F.count("*").alias("n")) \
-        .where("n > 1").select("digest", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.unit").alias("kept_unit"))
-    again = keys.join(earliest, "digest").where("doc_id <> kept_doc_id or unit <> kept_unit") \
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("unit", "kept_doc_id"))).alias("units"))
-    places = again.join(arrays.drop("digest"), "doc_id") \
-        .select("doc_id", "first", "stop", "start", "end", F.explode("units").alias("u")) \
-        .select("doc_id", "u.kept_doc_id",
-                *(F.get(c, F.col("u.unit")).alias(c) for c in ("first", "stop", "start", "end")))
-    in_order = Window.partitionBy("doc_id").orderBy("first")
-    gap = F.col("first") > F.coalesce(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    return places.withColumn("gap", gap.cast("int")).withColumn("stretch", F.sum("gap").over(in_order)) \
-        .groupBy("doc_id", "stretch").agg(
-            F.min("start").alias("start"), F.max("end").alias("end"),
-            (F.max("stop") - F.min("first")).alias("n_words"), F.min_by("kept_doc_id", "first").alias("kept_doc_id")) \
-        .where(F.col("n_words") >= least_words).drop("stretch")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    marks = written(texts.mapInArrow(
+        _mark_rows, "doc_id long, digest array<long>, first array<int>, over array<boolean>"), "substring_marks")
+    keys = marks.select("doc_id", F.inline(F.arrays_zip("digest", "first", "over")))
+    earliest = keys.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n")) \
+        .where("n > 1").select("digest", "kept")
+    again = keys.join(earliest, "digest").where("doc_id <> kept.doc_id or (first <> kept.first and not over)") \
+        .select("doc_id", "first", (F.col("first") + MARK_WORDS).alias("stop"), "kept")
+    pieces = written(_joined_up(again, F.min_by("kept", "first").alias("head"), F.max_by("kept", "first").alias("tail")),
+                     "substring_pieces")
+    return _joined_up(_grown(pieces, texts), F.min("start").alias("start"), F.max("end").alias("end"),
+                      F.min_by("kept_doc_id", "first").alias("kept_doc_id")) \
+        .select("doc_id", "start", "end", (F.col("stop") - F.col("first")).alias("n_words"), "kept_doc_id") \
+        .where(F.col("n_words") >= least_words)
 
 
 def without_stretches(documents: DataFrame, stretches: DataFrame) -> DataFrame:

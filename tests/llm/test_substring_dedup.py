@@ -40,3 +40,18 @@ def test_planted_passages_are_found_and_cut(spark):
             text = text[:a] + text[b:]
         assert cut[i].text == text
     assert repeated_stretches(table.limit(0)).collect() == []
+
+
+def test_passages_without_punctuation_are_found_whole(spark):
+    rng = random.Random(5)
+
+    def plain(n):
+        return " ".join("".join(rng.choices("aeioulmnrst", k=rng.randrange(3, 9))) for _ in range(n))
+
+    passage, part = plain(50), plain(30)
+    texts = [f"{plain(60)} {passage} {plain(60)}" for _ in range(12)] + [f"{part} {plain(9)}", f"é {plain(9)} {part}"]
+    texts += [" ".join(passage.split()[12:30]) + " " + plain(20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in repeated_stretches(table).collect()}
+    assert {i: texts[i][r.start:r.end] for i, r in rows.items()} == {i: passage for i in range(1, 12)} | {13: part}
+    assert all(r.n_words == len(texts[i][r.start:r.end].split()) and r.kept_doc_id < i for i, r in rows.items())
