@@ -5,7 +5,8 @@ mark.  Equal passages have equal marks wherever they stand and however they are
 punctuated, and the marks of a passage leave no gap.  The digests of the marks are
 grouped over the whole corpus; only the earliest occurrence, by doc_id and place,
 stays.  Adjoining repeated marks make a stretch, whose ends are then moved word by
-word as far as the kept copy goes on alike.
+word as far as the kept copy goes on alike.  Whole lines and paragraphs are grouped
+as well, and their later occurrences go whatever their length.
 """
 
 from __future__ import annotations
@@ -47,11 +48,29 @@ def _marks(words: np.ndarray, sums: np.ndarray, down: np.ndarray, owner: np.ndar
     return firsts, runs[firsts]
 
 
+def _lines(sums: np.ndarray, down: np.ndarray, owner: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First words, end words and digests of all lines, and of the paragraphs that
+    have several; ``breaks`` counts the line breaks before each word."""
+    firsts, stops = [], []
+    for least in (1, 2):  # a blank line parts paragraphs
+        new = np.ones(len(owner), dtype=bool)
+        new[1:] = (np.diff(breaks) >= least) | (owner[1:] != owner[:-1])
+        firsts.append(np.flatnonzero(new))
+        stops.append(np.append(firsts[-1][1:], len(owner))[:len(firsts[-1])])
+    several = breaks[stops[1] - 1] > breaks[firsts[1]]
+    first, stop = np.concatenate([firsts[0], firsts[1][several]]), np.concatenate([stops[0], stops[1][several]])
+    order = np.argsort(first, kind="stable")
+    first, stop = first[order], stop[order]
+    return first, stop, mix((sums[stop] - sums[first]) * down[first] + (stop - first).astype(np.uint64))
+
+
 def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, digests, first words, whether the mark overlaps an equal one before it)."""
+    """Rows of doc_id, the marks (digests, first words, whether an equal mark before
+    it overlaps) and the lines (digests, first and end words, start and end offsets)."""
     up, down = _powers(_FACTOR, 1 << 12), _powers(_INVERSE, 1 << 12)
     for batch in batches:
-        for row, counts, words, _ in text_words(batch.column(1)):
+        data, bounds = text_bytes(batch.column(1))
+        for row, counts, words, spans in text_words(batch.column(1)):
             if len(words) >= len(up):
                 up, down = _powers(_FACTOR, 2 * len(words)), _powers(_INVERSE, 2 * len(words))
             sums = np.zeros(len(words) + 1, dtype=np.uint64)
@@ -61,13 +80,25 @@ def _mark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = owner[firsts]
             over = np.zeros(len(firsts), dtype=bool)
             over[1:] = (digests[1:] == digests[:-1]) & (np.diff(firsts) < MARK_WORDS) & (own[1:] == own[:-1])
-            lists = pa.array(np.searchsorted(own, np.arange(len(counts) + 1)), pa.int32())
-            places = firsts - (np.cumsum(counts) - counts)[own]
+            begin = np.cumsum(counts) - counts
+            piece, spans = data[bounds[row]:bounds[row + len(counts)]], spans - bounds[row]
+            points = np.concatenate(([0], np.cumsum((piece & 0xC0) != 0x80)))  # code points before a byte
+            breaks = np.concatenate(([0], np.cumsum(piece == 10)))[spans[:, 0]]
+            line, stop, line_digests = _lines(sums, down, owner, breaks)
+            of = owner[line]
+            shift = points[bounds[row:row + len(counts)] - bounds[row]][of]
+
+            def lists(of: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+                ends = pa.array(np.searchsorted(of, np.arange(len(counts) + 1)), pa.int32())
+                return [pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns]
+
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(counts)),
-                 *(pa.ListArray.from_arrays(lists, pa.array(c))
-                   for c in (digests.view(np.int64), places.astype(np.int32), over))],
-                names=["doc_id", "digest", "first", "over"])
+                 *lists(own, digests.view(np.int64), (firsts - begin[own]).astype(np.int32), over),
+                 *lists(of, line_digests.view(np.int64), (line - begin[of]).astype(np.int32),
+                        (stop - begin[of]).astype(np.int32), points[spans[line, 0]] - shift,
+                        points[spans[stop - 1, 1]] - shift)],
+                names=["doc_id", "digest", "first", "over", "line", "line_first", "line_stop", "line_start", "line_end"])
 
 
 def _surrounding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,14 +165,22 @@ def _grown(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         F.max("offset").alias("end"), F.max(F.when(left, F.col("kept_doc_id"))).alias("kept_doc_id")).drop("piece")
 
 
+def _later(keys: DataFrame) -> DataFrame:
+    """The rows that are not the first with their digest, and the place that is (``kept``)."""
+    earliest = keys.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n")) \
+        .where("n > 1").select("digest", "kept")
+    return keys.join(earliest, "digest").where("doc_id <> kept.doc_id or first <> kept.first")
+
+
 def repeated_stretches(documents: DataFrame, least_words: int = STRETCH_WORDS) -> DataFrame:
     """Find the stretches of text that an earlier place in the corpus has too.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  Words
     are runs of anything but ASCII white space, with A-Z as a-z.  A stretch is made
     of adjoining or overlapping passages that are not the first of their kind and
-    has at least ``least_words`` words.  A few words said over and over do not
-    repeat themselves.  Null, empty and short texts have no stretches.
+    has at least ``least_words`` words, or is made of whole lines or paragraphs of
+    any length.  Within a line, a few words said over and over do not repeat
+    themselves.  Null and blank texts have no stretches.
 
     Returns a row per stretch: ``doc_id``, ``start`` and ``end`` (code points of
     the original text, end exclusive), ``n_words`` and ``kept_doc_id``, a document
@@ -149,18 +188,22 @@ def repeated_stretches(documents: DataFrame, least_words: int = STRETCH_WORDS) -
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = written(texts.mapInArrow(
-        _mark_rows, "doc_id long, digest array<long>, first array<int>, over array<boolean>"), "substring_marks")
-    keys = marks.select("doc_id", F.inline(F.arrays_zip("digest", "first", "over")))
-    earliest = keys.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n")) \
-        .where("n > 1").select("digest", "kept")
-    again = keys.join(earliest, "digest").where("doc_id <> kept.doc_id or (first <> kept.first and not over)") \
+        _mark_rows, "doc_id long, digest array<long>, first array<int>, over array<boolean>, line array<long>, "
+                    "line_first array<int>, line_stop array<int>, line_start array<long>, line_end array<long>"),
+        "substring_marks")
+    again = _later(marks.select("doc_id", F.inline(F.arrays_zip("digest", "first", "over")))) \
+        .where("doc_id <> kept.doc_id or not over") \
         .select("doc_id", "first", (F.col("first") + MARK_WORDS).alias("stop"), "kept")
     pieces = written(_joined_up(again, F.min_by("kept", "first").alias("head"), F.max_by("kept", "first").alias("tail")),
                      "substring_pieces")
-    return _joined_up(_grown(pieces, texts), F.min("start").alias("start"), F.max("end").alias("end"),
-                      F.min_by("kept_doc_id", "first").alias("kept_doc_id")) \
-        .select("doc_id", "start", "end", (F.col("stop") - F.col("first")).alias("n_words"), "kept_doc_id") \
-        .where(F.col("n_words") >= least_words)
+    lines = _later(marks.select("doc_id", F.inline(F.arrays_zip("line", "line_first", "line_stop", "line_start", "line_end")))
+                   .toDF("doc_id", "digest", "first", "stop", "start", "end")) \
+        .select("doc_id", "first", "stop", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"))
+    whole = [F.min("start").alias("start"), F.max("end").alias("end"),
+             F.min(F.struct("first", "kept_doc_id"))["kept_doc_id"].alias("kept_doc_id")]
+    stretches = _joined_up(_grown(pieces, texts), *whole).where(F.col("stop") - F.col("first") >= least_words)
+    return _joined_up(stretches.unionByName(lines), *whole) \
+        .select("doc_id", "start", "end", (F.col("stop") - F.col("first")).alias("n_words"), "kept_doc_id")
 
 
 def without_stretches(documents: DataFrame, stretches: DataFrame) -> DataFrame:

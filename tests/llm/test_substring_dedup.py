@@ -23,8 +23,12 @@ def test_planted_passages_are_found_and_cut(spark):
     texts |= {50: None, 51: "", 52: "short", 53: texts[3], 54: "NO!! WAY!! " * 3, 55: "word " * 50_000}
     table = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, start int")
     rows = repeated_stretches(table).collect()
-    assert {r.doc_id for r in rows} == {*range(6, 20), 53}
+    lines = [r for r in rows if texts[r.doc_id][r.start:r.end] == line]
+    assert sorted((r.doc_id, r.n_words, r.kept_doc_id) for r in lines) == [(i, 6, 0) for i in range(1, 40)]
+    assert {r.doc_id for r in rows if r not in lines} == {*range(6, 20), 53}
     for r in rows:
+        if r in lines:
+            continue
         stretch = texts[r.doc_id][r.start:r.end]
         assert len(stretch.split()) == r.n_words
         if r.doc_id == 53:
@@ -55,3 +59,11 @@ def test_passages_without_punctuation_are_found_whole(spark):
     rows = {r.doc_id: r for r in repeated_stretches(table).collect()}
     assert {i: texts[i][r.start:r.end] for i, r in rows.items()} == {i: passage for i in range(1, 12)} | {13: part}
     assert all(r.n_words == len(texts[i][r.start:r.end].split()) and r.kept_doc_id < i for i, r in rows.items())
+
+
+def test_short_lines_and_paragraphs_stay_once(spark):
+    texts = ["One two\nthree four.\n\nLast  line", "é Own\n one  TWO three four. \n\nother",
+             "last line\nnew\nlast line\n", "new two"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted((r.doc_id, texts[r.doc_id][r.start:r.end], r.kept_doc_id) for r in repeated_stretches(table).collect())
+    assert rows == [(1, "one  TWO three four.", 0), (2, "last line", 0), (2, "last line", 0)]
