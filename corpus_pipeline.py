@@ -21,8 +21,15 @@ from quayline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognized."""
-    return identified(docs, fit(docs), *(F.col(c) for c in docs.columns)) \
+    """Drop documents in which no language is recognized.
+
+    If no language can be learned, as from documents without labels, only those
+    without a letter are dropped.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identified(docs, model, *(F.col(c) for c in docs.columns)) \
         .where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -24,3 +24,10 @@ def test_stages(spark, mid_dir):
     assert 700 < len(kept) < 1000
     batches = corpus_pipeline.in_batches(spark, docs, mid_dir)
     assert {r.doc_id for r in batches.collect()} == set(kept)
+
+
+def test_documents_without_labels_stay(spark):
+    texts = ["A clean text.", "Ünd nöch einer", "漢字", None, "", "12 + 3 = 15!"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
