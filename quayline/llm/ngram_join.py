@@ -120,6 +120,7 @@ def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """From rows sorted by (block, set_key): pairs of near neighbours within a
     block (block null) and the members of blocks that this leaves unfinished."""
     held = np.empty((0, 2), dtype=np.int64)
+    begun = None  # the last block of which rows were given before its end
     end = object()
     batches = iter(batches)
     while True:
@@ -150,8 +151,11 @@ def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0]))) if len(rows) else []
         lengths = np.diff(np.append(begins, len(rows))).astype(np.int64)
         large = np.repeat(lengths > NEIGHBOURS + 1, lengths)
+        if begun is not None:
+            large |= rows[:, 0] == begun
         if len(held) and len(rows) and held[0, 0] == rows[-1, 0]:
-            large |= rows[:, 0] == held[0, 0]
+            begun = held[0, 0]
+            large |= rows[:, 0] == begun
         blocks = pa.concat_arrays([pa.nulls(pairs, pa.int64()), pa.array(rows[large, 0], pa.int64())])
         yield pa.RecordBatch.from_arrays(
             [blocks, pa.array(np.concatenate([*a, rows[large, 1]]), pa.int64()),

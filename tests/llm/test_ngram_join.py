@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 import re
 
-from quayline.llm.ngram_join import similar_documents
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from quayline.llm.ngram_join import _neighbour_rows, similar_documents
 
 
 def _grams(text, size):
@@ -66,3 +70,14 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_last_rows_of_a_very_large_block_are_members():
+    n = 100_010
+    batches = [pa.RecordBatch.from_arrays([pa.array(np.full(size, block)), pa.array(np.arange(size))],
+                                          names=["block", "set_key"]) for block, size in ((7, n), (8, 2))]
+    for given in (batches[:1], batches):
+        rows = pa.Table.from_batches(_neighbour_rows(iter(given)))
+        members = rows.filter(pc.equal(rows["block"], 7))["a"].to_pylist()
+        assert sorted(members) == list(range(n))
+        assert not pc.any(pc.equal(rows["block"], 8)).as_py()
