@@ -2,13 +2,13 @@
 
 The documents and their n-grams form a sparse 0/1 matrix whose product with
 its own transpose holds the number of n-grams that two documents share.  The
-join computes the entries of that product that can reach the threshold:
+join finds the entries that can reach the threshold without forming the product:
 
 * The columns are dealt into blocks by hash.  Two sets of sizes a and b with
   Jaccard similarity t or more differ in at most (1 - t) / (1 + t) * (a + b)
   n-grams.  With more blocks than that bound, at least one block of columns is
   the same in both rows, so only rows that agree in a whole block are paired.
-* For those pairs the overlap is accumulated, unless a 512-bit parity sketch
+* For those pairs the whole n-gram sets are intersected, unless a 512-bit parity sketch
   already proves that they differ in more n-grams than their sizes allow.
 * Documents with equal sets are one row of the matrix.  Of a large block, only
   neighbours are compared at first; afterwards members of different components
