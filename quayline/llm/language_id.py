@@ -8,7 +8,6 @@ n-grams that the filter would report by chance.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,8 +28,6 @@ FACTORS = (0x5E3779B1, 0x65EBCA77, 0x42B2AE3D)
 # as in the language where it is most frequent.
 SHARE = 0.4
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _letters() -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
@@ -96,7 +93,7 @@ class LanguageFilter:
         counts, _ = self.counts(column)
         for i, text in enumerate(column):
             text = text.as_py()
-            if not self.languages or not text or not _LETTER.search(text):
+            if not self.languages or not text or not any(map(str.isalpha, text)):
                 languages.append(UNKNOWN)
                 continue
             best = int(np.argmax(counts[i]))
