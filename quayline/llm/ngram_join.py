@@ -4,22 +4,23 @@ The documents and their n-grams form a sparse 0/1 matrix whose product with
 its own transpose holds the number of n-grams that two documents share.  The
 join finds the entries that can reach the threshold without forming the product:
 
-* The columns are dealt into blocks by hash.  Two sets of sizes a and b with
-  Jaccard similarity t or more differ in at most (1 - t) / (1 + t) * (a + b)
-  n-grams.  With more blocks than that bound, at least one block of columns is
-  the same in both rows, so only rows that agree in a whole block are paired.
-* For those pairs the whole n-gram sets are intersected, unless a 512-bit parity sketch
-  already proves that they differ in more n-grams than their sizes allow.
-* Documents with equal sets are one row of the matrix.  Of a large block, only
-  neighbours are compared at first; afterwards members of different components
-  are compared in full, so no link that matters to a component is missed.
+* A column is common if many documents have its n-gram.  Of each row the product
+  runs over the rarest n-grams only: as many as its size allows to be missing from
+  a linked row, plus one.  Two rows that link share one of these, while a passage
+  that many documents quote brings none of them together.
+* For the pairs that meet, the bounds on their sizes and on 512-bit parity sketches
+  discard most; the others' whole n-gram sets are intersected.
+* Documents with equal sets are one row of the matrix.  Of a large block, the rows
+  that meet in one column, only neighbours are compared at first; afterwards members
+  of different components are compared in full, so no link that matters to a
+  component is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from math import ceil, floor
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,49 +36,12 @@ from quayline.sources.tables import read_table
 # a fine one for the candidate pairs, which also tells long texts apart.
 SKETCH_LONGS, FINE_LONGS = 8, 64
 NEIGHBOURS = 2
+# N-grams are counted by the leading bits of their hash; a row carries this many counts.
+SLOTS, SLOTS_OF_ROW, SLOT_SHIFT = 1 << 20, 1 << 12, np.uint64(44)
 # Up to this many rows of two numbers are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
 
-@lru_cache
-def _levels(threshold: float) -> np.ndarray:
-    """Upper set sizes of the levels; sizes of a pair that can link are in the
-    same level or in neighbouring ones."""
-    tops = [1]
-    while tops[-1] < 1 << 40:
-        tops.append(max(tops[-1] + 1, ceil(tops[-1] / threshold)))
-    return np.array(tops)
-
-
-def _most_different(threshold: float, total: int) -> int:
-    """Most n-grams in which two sets of ``total`` members together may differ."""
-    return floor((1 - threshold) / (1 + threshold) * total + 1e-9)
-
-
-def _block_signatures(grams: np.ndarray, threshold: float) -> np.ndarray:
-    """One hash for each block of columns with members, at the set's own level
-    and at the next."""
-    tops, out, crowded = _levels(threshold), [], False
-    own = int(np.searchsorted(tops, len(grams)))
-    for level in (own, own + 1):
-        bound = _most_different(threshold, 2 * int(tops[level]))
-        if not bound:
-            continue  # only equal sets can link
-        # The spare blocks make up for those that are empty in both sets.
-        count = bound + 3 + bound // 20
-        block = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        change = np.flatnonzero(np.diff(block)) + 1  # sorted hashes are sorted by block
-        begins = np.concatenate(([0], change))
-        sums = np.add.reduceat(mix(grams), begins)
-        out.append(mix(sums + mix(block[begins] + np.uint64(level << 40))))
-        crowded |= len(begins) <= bound
-    if crowded:
-        # So few blocks have members that two such sets may agree in empty ones
-        # only: their least n-grams, one of which a linked pair shares, join in.
-        out.append(mix(grams[:len(grams) - ceil(threshold * len(grams) - 1e-9) + 1] + np.uint64(1)))
-    return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
-
-
 def _grams_of_rows(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray], list[int | None]]]:
     """The first row, n-gram sets and set keys of runs of rows."""
     for row, counts, hashes, _ in text_words(column):
@@ -98,8 +62,45 @@ def _key_rows(size: int):
     return run, "doc_id long, n_shingles long, set_key long"
 
 
-def _block_rows(size: int, threshold: float):
-    """Rows (block, set_key) of (text)."""
+def _commonness(texts: DataFrame, size: int) -> np.ndarray:
+    """How common the n-grams of each of ``SLOTS`` hash ranges are, on a
+    logarithmic scale of one byte, counted over all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for _, sets, _ in _grams_of_rows(batch.column(0), size):
+                counts += np.bincount((np.concatenate(sets) >> SLOT_SHIFT).astype(np.int64), minlength=SLOTS)
+        yield from _slot_rows(dict(enumerate(counts.reshape(-1, SLOTS_OF_ROW))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, dtype=np.int64)
+        yield from _slot_rows(sums)
+
+    rows = texts.select("text").mapInArrow(count, "part int, counts binary").repartition("part") \
+        .mapInArrow(add, "part int, counts binary").collect()
+    counts = np.concatenate([np.frombuffer(r["counts"], dtype=np.int64) for r in sorted(rows)]) \
+        if rows else np.zeros(SLOTS)
+    return np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8)
+
+
+def _slot_rows(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(counts, pa.int32()), pa.array([c.tobytes() for c in counts.values()], pa.binary())],
+        names=["part", "counts"])
+
+
+def _rarest(grams: np.ndarray, common: np.ndarray, threshold: float) -> np.ndarray:
+    """The rarest n-grams of a set, as many as must hold one that a linked set has."""
+    many = len(grams) - ceil(threshold * len(grams) - 1e-9) + 1
+    order = (common[grams >> SLOT_SHIFT].astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
+    return grams[np.argpartition(order, many - 1)[:many]]
+
+
+def _block_rows(size: int, threshold: float, common: np.ndarray):
+    """Rows (block, set_key) of (text): a block for each of a set's rarest n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}  # a task gives the blocks of equal sets once
         for batch in batches:
@@ -108,7 +109,7 @@ def _block_rows(size: int, threshold: float):
                 for grams, key in zip(sets, keys):
                     if key not in seen:
                         seen.add(key)
-                        blocks.append(_block_signatures(grams, threshold).view(np.int64))
+                        blocks.append(_rarest(grams, common, threshold).view(np.int64))
                         owners.append(np.full(len(blocks[-1]), key))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(blocks)), pa.array(np.concatenate(owners))], names=["block", "set_key"])
@@ -240,7 +241,7 @@ def similar_documents(documents: DataFrame, size: int = 5, threshold: float = 0.
     rows = written(texts.mapInArrow(*_key_rows(size)), "ngram_rows")
     # The blocks go straight into the shuffle: hashing the texts again is cheaper
     # than a table of all blocks.
-    near = written(texts.select("text").mapInArrow(*_block_rows(size, threshold)).repartition("block")
+    near = written(texts.select("text").mapInArrow(*_block_rows(size, threshold, _commonness(texts, size))).repartition("block")
                    .sortWithinPartitions("block", "set_key")
                    .mapInArrow(_neighbour_rows, "block long, a long, b long"), "ngram_blocks")
 
