@@ -20,6 +20,7 @@ from quayline.functions.text import NULL_TOKENS, load_id_from_path, parse_dateti
 from quayline.operators import compare, conform, dedup, quality, typed
 from quayline.session import work_dir
 from quayline.sinks import lake
+from quayline.sinks.keyed_table import KeyedTable
 from quayline.sources.tables import read_table
 
 # The landed comment columns, in table order.
@@ -205,25 +206,25 @@ MODEL_SCHEMA = T.StructType(
        T.StructField("update_user", T.StringType())])
 
 
-def apply_loads_to_model(spark: SparkSession, staged: DataFrame, table: str, root: str) -> DataFrame:
-    """Upsert typed staged rows into ``table``: per id the rows of its latest load.
+def model_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The comment model under ``root``, bucketed by comment id."""
+    return KeyedTable(spark, root, MODEL_SCHEMA, ["id"])
 
-    The new state is written to a fresh folder and the table repointed to it.
+
+def apply_loads_to_model(model: KeyedTable, staged: DataFrame) -> None:
+    """Upsert typed staged rows: per id the rows of its latest load.
+
+    Only the buckets of the staged ids are rewritten, in a new folder, which the
+    model's manifest then points to; applying a load again changes no row.
     """
-    current = lake.table_or_empty(spark, table, MODEL_SCHEMA)
-    merged = dedup.upsert_latest(current, staged, "id")
-    lake.write_versioned_table(spark, merged.select(*MODEL_SCHEMA.fieldNames()), table, root)
-    return spark.table(table)
+    model.merge(staged, lambda current, new: dedup.upsert_latest(current, new, "id"))
 
 
-def enriched_to_model(spark: SparkSession, tables_dir: str,
-                      table: str | None = None) -> DataFrame:
+def enriched_to_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed loads typed, stamped and upserted by id into the model table."""
-    out = work_dir(spark, "enriched_to_model")
-    table = table or f"comment_model_{out.rsplit('/', 1)[-1][:12]}"
-    ctx = RunContext(job_name="enriched_to_model")
-    staged = model_rows(landed_with_load(spark, tables_dir), ctx)
-    return apply_loads_to_model(spark, staged, table, f"{out}/model")
+    model = model_table(spark, f"{work_dir(spark, 'enriched_to_model')}/model")
+    apply_loads_to_model(model, model_rows(landed_with_load(spark, tables_dir), RunContext(job_name="enriched_to_model")))
+    return model.rows()
 
 
 # --- warehouse loads ------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,3 +40,14 @@ def discover_partitions(spark: SparkSession, name: str) -> None:
 
 def rows_per_partition(spark: SparkSession, name: str, partition_col: str = "load_id") -> DataFrame:
     return spark.table(name).groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if there is no such path; any other
+    failure goes on."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -14,8 +14,7 @@ is replayed after a failure changes nothing:
   the streaming state store, and each batch replaces the totals of the keys
   it updated.
 
-Keyed targets are copy-on-write Parquet tables: each batch writes a new
-version folder and repoints the catalog table.
+Keyed targets are bucketed tables; a batch rewrites the buckets of its keys.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.operators import conform, dedup
 from quayline.sinks import lake
+from quayline.sinks.keyed_table import KeyedTable
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -91,30 +91,19 @@ def read_stream_raw(spark: SparkSession, raw_path: str, columns: Sequence[str])
 
 # --- keyed targets: newest version wins ----------------------------------------------
 
-def upsert_newest(spark: SparkSession, staged: DataFrame, table: str, root: str,
-                  keys: Sequence[str], order_cols: Sequence[str]) -> None:
-    """Merge ``staged`` into ``table`` keeping, per key, the greatest ``order_cols``.
+def latest_version_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
+                          order_cols: Sequence[str], prepare=None) -> StreamingQuery:
+    """Keep ``table`` holding the newest version of each key as records stream in.
 
-    An older version arriving late never replaces a newer one, and applying
-    the same rows twice changes nothing.
+    The greatest ``order_cols`` win.  An older version arriving late never replaces
+    a newer one, and applying the same rows twice changes nothing.
     """
-    if spark.catalog.tableExists(table):
-        current = spark.table(table)
-        merged = dedup.latest_per_key(current.unionByName(staged.select(*current.columns)),
-                                      keys, order_cols)
-    else:
-        merged = dedup.latest_per_key(staged, keys, order_cols)
-    lake.write_versioned_table(spark, merged, table, root)
-
-
-def latest_version_stream(records: DataFrame, table: str, root: str, checkpoint: str,
-                          keys: Sequence[str], order_cols: Sequence[str],
-                          prepare=None) -> StreamingQuery:
-    """Keep ``table`` holding the newest version of each key as records stream in."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return dedup.latest_per_key(rows, table.keys, order_cols)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = prepare(batch) if prepare else batch
-        staged = dedup.latest_per_key(staged, keys, order_cols)
-        upsert_newest(batch.sparkSession, staged, table, root, keys, order_cols)
+        staged = newest(prepare(batch) if prepare else batch)
+        table.merge(staged, lambda current, new: newest(current.unionByName(new)))
 
     return (records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -125,28 +114,25 @@ def latest_version_stream(records: DataFrame, table: str, root: str, checkpoint:
 TOTAL_KEYS = ["year_month", "client_code", "product_code"]
 
 
-def flow_totals_stream(flows: DataFrame, table: str, root: str,
-                       checkpoint: str) -> StreamingQuery:
-    """Monthly totals per client and product, each ``flow_id`` counted once.
+def flow_totals(flows: DataFrame) -> DataFrame:
+    """Totals of flow lines per month, client and product, each ``flow_id`` counted once."""
+    return (flows.dropDuplicates(["flow_id"])
+            .groupBy(*TOTAL_KEYS)
+            .agg(F.sum("quantity").alias("quantity"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.max("loaded_at").alias("last_loaded_at")))
+
+
+def flow_totals_stream(flows: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Keep ``table`` holding the totals of all flow lines as they stream in.
 
     ``dropDuplicates`` without a watermark keeps every seen ``flow_id`` in the
     state store, so a redelivered line is ignored whenever it arrives, and a
     late line updates the total of its own month.  Each batch emits the new
     totals of the keys it touched, which replace those keys in the table.
     """
-    totals = (flows.dropDuplicates(["flow_id"])
-              .groupBy(*TOTAL_KEYS)
-              .agg(F.sum("quantity").alias("quantity"),
-                   F.count(F.lit(1)).alias("lines"),
-                   F.max("loaded_at").alias("last_loaded_at")))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if spark.catalog.tableExists(table):
-            merged = dedup.upsert(spark.table(table), batch, TOTAL_KEYS)
-        else:
-            merged = batch
-        lake.write_versioned_table(spark, merged, table, root)
+        table.merge(batch, lambda current, new: dedup.upsert(current, new, TOTAL_KEYS))
 
-    return (totals.writeStream.outputMode("update").foreachBatch(write)
+    return (flow_totals(flows).writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
