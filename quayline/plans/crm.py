@@ -14,12 +14,15 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayline.context import RunContext
 from quayline.functions import custom_fields as cf
 from quayline.functions import lookups as lk
 from quayline.functions.text import canonical_int_text, parse_datetime, url_extension
 from quayline.operators import dedup
+from quayline.sinks import lake
+from quayline.sources import rest
 from quayline.sources.tables import read_table
 
 DEFAULT_RUN_INSTANT = "2025-01-01T00:00:00Z"
@@ -495,6 +498,25 @@ def backfill_windows(spark: SparkSession, tables_dir: str, start: str | None = N
                     F.coalesce(F.col("calls"), F.lit(0)).cast("bigint").alias("calls")))
 
 
+def call_history(spark: SparkSession, windows: DataFrame, transport, schema: T.StructType, audit_path: str,
+                 paging: rest.PagingSpec = rest.PagingSpec()) -> DataFrame:
+    """Land the calls of every request window, each with its ``window_no``.
+
+    ``windows`` has ``window_no``, ``window_start`` and ``window_end``, as
+    :func:`backfill_windows` lists them.  Calls are fetched once and read from where
+    they were landed.  The audit log gets one row per window with its calls.
+    """
+    started = lake.now_text()
+    windows = windows.select("window_no", "window_start", "window_end")
+    landed = rest.keyed_paged_scan(spark, windows, transport, schema, paging)
+    counts = windows.join(landed.groupBy("window_no").agg(F.count("*").alias("calls")), "window_no", "left") \
+        .select(F.date_format("window_start", "yyyyMMdd").alias("load_id"),
+                F.coalesce("calls", F.lit(0)).alias("row_count"))
+    lake.append_audit(spark, audit_path, lake.audit_rows_from_counts(
+        counts, "landing", "call_history", "succeeded", started, lake.now_text(), "call_history", "1"))
+    return landed.select(*schema.fieldNames(), "window_no")
+
+
 def organizations_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest normalized version of each organization (update time, then load)."""
     return dedup.latest_per_key(normalize_organizations(spark, tables_dir), ["id"],

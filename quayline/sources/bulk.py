@@ -2,43 +2,44 @@
 
 A CRM bulk job splits its result into chunks; the *client* (supplied by
 the caller, picklable) lists the chunk locators of a job and fetches one
-chunk's CSV text.  One task fetches each chunk and Spark's CSV parser reads
-the records, so the extract is as parallel as the job's chunking.
+chunk's CSV text, whole or in pieces.  One task fetches each chunk and Spark's CSV
+parser reads the records, so the extract is as parallel as the job's chunking.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quayline.sources.files import parse_records, split_records
+from quayline.session import work_dir
+from quayline.sources.files import in_frames, parse_records, stream_records
 
 
-def _fetch_chunks(client, header: bool):
+def _fetch_chunks(client, header: bool, escape: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out_loc, out_rec = [], []
-            for loc in pdf["locator"]:
-                recs = split_records(client.fetch_chunk(loc))[(1 if header else 0):]
-                out_loc += [loc] * len(recs)
-                out_rec += recs
-            yield pd.DataFrame({"locator": out_loc, "record": out_rec})
+            for locator in pdf["locator"]:
+                text = client.fetch_chunk(locator)
+                records = stream_records([text] if isinstance(text, str) else text, escape=escape)
+                yield from in_frames(((r,) for r in islice(records, int(header), None)), ["record"])
     return run
 
 
-def bulk_extract(spark: SparkSession, client, job_id: str, schema: T.StructType,
-                 header: bool = True) -> DataFrame:
-    """Rows of every result chunk of bulk job ``job_id``, typed by ``schema``.
+def bulk_extract(spark: SparkSession, client, job_id: str, schema: T.StructType, path: str | None = None,
+                 header: bool = True, escape: str = '"') -> DataFrame:
+    """Land the rows of every result chunk of bulk job ``job_id``, typed by ``schema``.
 
-    Only the chunk locators (a short list of names) pass through the driver.
+    Each chunk is fetched once and written as Parquet to ``path`` (a fresh shared
+    folder by default); the landed rows are returned.  Only the chunk locators (a
+    short list of names) pass through the driver.
     """
-    locators = list(client.result_locators(job_id))
-    if not locators:
-        return spark.createDataFrame([], schema)
-    locs = spark.createDataFrame([(loc,) for loc in locators], "locator string") \
-        .repartition(len(locators))
-    records = locs.mapInPandas(_fetch_chunks(client, header), "locator string, record string")
-    return records.select(*parse_records(records, "record", schema))
+    path = path or work_dir(spark, "bulk_extract")
+    locators = [(locator,) for locator in client.result_locators(job_id)]
+    records = spark.createDataFrame(locators, "locator string").repartition(max(1, len(locators))) \
+        .mapInPandas(_fetch_chunks(client, header, escape), "record string")
+    records.select(*parse_records(records, "record", schema, escape=escape)).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -1,35 +1,42 @@
 """Readers for landing files: delimited text, JSON arrays, XML, workbooks, zip archives.
 
-Formats Spark reads natively (JSON arrays, XML) use its readers.  Where a file
-must be handled whole (banner lines to skip, a non-UTF-8 encoding, archive
-members, workbook XML), ``binaryFile`` lists the files and ``mapInPandas``
-decodes one file per row on the executors, emitting records; parsing of the
-records themselves is left to Spark's CSV parser (``from_csv``) so typing,
-quoting and NULL handling match the native reader.
+Formats Spark reads natively (JSON arrays, XML) use its readers.  Files that it
+cannot split or decode (banner lines to skip, a non-UTF-8 encoding, archive members,
+workbook XML) are listed by Spark and read as streams on the executors, one task per
+file: a task holds a piece of a file and the record that it cuts, never the file.
+Parsing of the records themselves is left to Spark's CSV parser (``from_csv``) so
+typing, quoting and NULL handling match the native reader.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Iterator, Sequence
+import xml.etree.ElementTree as ET
+from codecs import getincrementaldecoder
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import islice
+from typing import BinaryIO
+from urllib.parse import quote as quote_url
+from zipfile import ZipFile
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Marks a quoted empty field while parsing, so it stays '' rather than NULL.
 _EMPTY_MARK = "\u0001"
+# Files are read in pieces of this size and leave the task in frames of this many rows.
+PIECE_BYTES, FRAME_ROWS = 1 << 20, 10_000
 
 
-def split_records(text: str, quote: str = '"', escape: str | None = "\\") -> list[str]:
-    """Split delimited text into records, keeping newlines inside quoted fields.
-
-    Blank lines are records; the text after the last newline is one if it is not
-    empty.
-    """
+def _complete_records(text: str, quote: str, escape: str | None) -> tuple[list[str], str]:
+    """The records that end in ``text`` with a newline outside quotes, and the rest."""
     outside = re.compile(f"{re.escape(quote)}|\n")
-    inside = re.compile((f"{re.escape(escape)}.|" if escape else "") + re.escape(quote), re.DOTALL)
+    inside = re.compile((f"{re.escape(escape)}.|" if escape and escape != quote else "") + re.escape(quote), re.DOTALL)
     records, start, mark = [], 0, outside.search(text)
     while mark:
         if mark[0] == "\n":
@@ -42,9 +49,59 @@ def split_records(text: str, quote: str = '"', escape: str | None = "\\") -> lis
             if not mark:
                 break
         mark = outside.search(text, mark.end())
-    if start < len(text):
-        records.append(text[start:].removesuffix("\r"))
-    return records
+    return records, text[start:]
+
+
+def stream_records(pieces: Iterable[str], quote: str = '"', escape: str | None = "\\") -> Iterator[str]:
+    """The records of delimited text that arrives in pieces, cut anywhere.
+
+    Newlines inside quoted fields are kept.  Blank lines are records; the text after
+    the last newline is one if it is not empty.
+    """
+    rest: list[str] = []
+    for piece in pieces:
+        rest.append(piece)
+        if "\n" in piece:
+            records, left = _complete_records("".join(rest), quote, escape)
+            yield from records
+            rest = [left]
+    last = "".join(rest)
+    if last:
+        yield last.removesuffix("\r")
+
+
+@contextmanager
+def opened(path: str) -> Iterator[BinaryIO]:
+    """A seekable stream of the file at ``path``, as Spark names it."""
+    if path.startswith("file:"):
+        store, name = fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    else:
+        store, name = fs.FileSystem.from_uri(quote_url(path, safe=":/@"))
+    with store.open_input_file(name) as stream:
+        yield stream
+
+
+def _texts(stream: BinaryIO, encoding: str) -> Iterator[str]:
+    """The decoded text of a stream, in pieces."""
+    decoder = getincrementaldecoder(encoding)()
+    while piece := stream.read(PIECE_BYTES):
+        yield decoder.decode(piece)
+    yield decoder.decode(b"", final=True)
+
+
+def in_frames(rows: Iterable[tuple], columns: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Rows as frames of bounded length."""
+    rows = iter(rows)
+    while some := list(islice(rows, FRAME_ROWS)):
+        yield pd.DataFrame(some, columns=list(columns))
+
+
+def _listed(spark: SparkSession, path: str, path_glob: str | None) -> DataFrame:
+    """The paths of the files under ``path``; none is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    return reader.load(path).select("path")
 
 
 def _csv_options(sep: str, quote: str, escape: str | None, extra: dict | None = None) -> dict:
@@ -73,17 +130,15 @@ def parse_records(records: DataFrame, record_col: str, schema: T.StructType, sep
 
 def _records_of_files(encoding: str, skip_rows: int, header: bool, quote: str,
                       escape: str | None):
+    def records(path: str) -> Iterator[tuple]:
+        with opened(path) as stream:
+            found = stream_records(_texts(stream, encoding), quote, escape)
+            yield from ((path, record) for record in islice(found, skip_rows + header, None))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out_path, out_rec = [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                text = bytes(content).decode(encoding)
-                lines = split_records(text, quote, escape)
-                drop = skip_rows + (1 if header else 0)
-                body = lines[drop:]
-                out_path += [path] * len(body)
-                out_rec += body
-            yield pd.DataFrame({"path": out_path, "record": out_rec})
+            for path in pdf["path"]:
+                yield from in_frames(records(path), ["path", "record"])
     return run
 
 
@@ -96,12 +151,8 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep:
     Adds ``file_path``.  Unquoted empty fields are NULL; quoted empty fields
     are ``''``.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.load(path).select("path", "content")
-    records = files.mapInPandas(_records_of_files(encoding, skip_rows, header, quote, escape),
-                                "path string, record string")
+    records = _listed(spark, path, path_glob).mapInPandas(
+        _records_of_files(encoding, skip_rows, header, quote, escape), "path string, record string")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return records.select(*parse_records(records, "record", schema, sep, quote, escape),
                           F.col("path").alias("file_path"))
@@ -123,24 +174,18 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType)
 def _zip_members(pattern: str, encoding: str, header: bool, quote: str, escape: str | None):
     regex = re.compile(pattern)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import io
-        import zipfile
+    def records(path: str) -> Iterator[tuple]:
+        with opened(path) as stream, ZipFile(stream) as archive:
+            for name in archive.namelist():
+                if regex.fullmatch(name.rsplit("/", 1)[-1]):
+                    with archive.open(name) as member:
+                        found = stream_records(_texts(member, encoding), quote, escape)
+                        yield from ((path, name, record) for record in islice(found, int(header), None))
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = {"archive": [], "member": [], "record": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    for name in zf.namelist():
-                        base = name.rsplit("/", 1)[-1]
-                        if not regex.fullmatch(base):
-                            continue
-                        text = zf.read(name).decode(encoding)
-                        recs = split_records(text, quote, escape)[(1 if header else 0):]
-                        out["archive"] += [path] * len(recs)
-                        out["member"] += [name] * len(recs)
-                        out["record"] += recs
-            yield pd.DataFrame(out)
+            for path in pdf["path"]:
+                yield from in_frames(records(path), ["archive", "member", "record"])
     return run
 
 
@@ -152,10 +197,8 @@ def read_zip_members(spark: SparkSession, path: str, pattern: str, schema: T.Str
 
     ``with_archive`` adds ``file_path``, the archive each row came from.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-             .option("recursiveFileLookup", True).load(path).select("path", "content"))
-    records = files.mapInPandas(_zip_members(pattern, encoding, header, quote, escape),
-                                "archive string, member string, record string")
+    records = _listed(spark, path, "*.zip").mapInPandas(
+        _zip_members(pattern, encoding, header, quote, escape), "archive string, member string, record string")
     extra = [F.col("archive").alias("file_path")] if with_archive else []
     return records.select(*parse_records(records, "record", schema, sep, quote, escape, options),
                           *extra)
@@ -175,73 +218,68 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def xlsx_sheet_rows(data: bytes, sheet: str) -> list[list[str | None]]:
-    """Cell texts of one worksheet, row by row (missing cells are None)."""
-    import io
-    import posixpath
-    import xml.etree.ElementTree as ET
-    import zipfile
-
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        names = set(zf.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.iter(f"{_NS}si"):
-                shared.append("".join(t.text or "" for t in si.iter(f"{_NS}t")))
-        wb = ET.fromstring(zf.read("xl/workbook.xml"))
-        rid = None
-        for s in wb.iter(f"{_NS}sheet"):
-            if s.get("name") == sheet:
-                rid = s.get(f"{_REL_NS}id")
-        if rid is None:
-            return []
-        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        target = None
-        for r in rels:
-            if r.get("Id") == rid:
-                target = r.get("Target")
-        target = target.lstrip("/")
-        sheet_path = target if target.startswith("xl/") else posixpath.join("xl", target)
-        root = ET.fromstring(zf.read(sheet_path))
-        rows = []
-        for row in root.iter(f"{_NS}row"):
+def _sheet_part(archive: ZipFile, sheet: str) -> str | None:
+    """The archive member that holds the worksheet of this name."""
+    ids = {s.get("name"): s.get(f"{_REL_NS}id") for s in ET.fromstring(archive.read("xl/workbook.xml")).iter(f"{_NS}sheet")}
+    if sheet not in ids:
+        return None
+    targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
+    target = targets[ids[sheet]].lstrip("/")
+    return target if target.startswith("xl/") else posixpath.join("xl", target)
+
+
+def _elements(archive: ZipFile, name: str, tag: str) -> Iterator[ET.Element]:
+    """Elements of one kind as they are read; each is emptied afterwards."""
+    with archive.open(name) as stream:
+        events = ET.iterparse(stream, ("start", "end"))
+        _, root = next(events)
+        for event, element in events:
+            if event == "end" and element.tag == f"{_NS}{tag}":
+                yield element
+                element.clear()
+                parent = root if tag == "si" else root.find(f"{_NS}sheetData")
+                if parent is not None:
+                    parent.clear()
+
+
+def xlsx_sheet_rows(stream: BinaryIO, sheet: str) -> Iterator[list[str | None]]:
+    """Cell texts of one worksheet, row by row (missing cells are None).
+
+    Rows are read one at a time; only the workbook's shared texts are held.
+    """
+    with ZipFile(stream) as archive:
+        part = _sheet_part(archive, sheet)
+        if part is None:
+            return
+        shared = ["".join(t.text or "" for t in item.iter(f"{_NS}t"))
+                  for item in _elements(archive, "xl/sharedStrings.xml", "si")] \
+            if "xl/sharedStrings.xml" in archive.namelist() else []
+        for row in _elements(archive, part, "row"):
             cells: dict[int, str | None] = {}
             for c in row.iter(f"{_NS}c"):
-                kind = c.get("t")
-                v = c.find(f"{_NS}v")
-                if kind == "s" and v is not None:
-                    val = shared[int(v.text)]
-                elif kind == "inlineStr":
-                    val = "".join(t.text or "" for t in c.iter(f"{_NS}t"))
-                elif kind == "b" and v is not None:
-                    val = "true" if v.text == "1" else "false"
-                else:
-                    val = v.text if v is not None else None
-                cells[_col_index(c.get("r"))] = val
-            width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i) for i in range(width)])
-        return rows
+                kind, v = c.get("t"), c.find(f"{_NS}v")
+                text = None if v is None else v.text
+                if kind == "inlineStr":
+                    text = "".join(t.text or "" for t in c.iter(f"{_NS}t"))
+                elif v is not None and kind in ("s", "b"):
+                    text = shared[int(v.text)] if kind == "s" else "true" if v.text == "1" else "false"
+                cells[_col_index(c.get("r"))] = text
+            yield [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
 
 
 def _workbook_rows(sheet: str, skip_rows: int, columns: Sequence[str]):
+    def records(path: str) -> Iterator[tuple]:
+        with opened(path) as stream:
+            rows = islice(xlsx_sheet_rows(stream, sheet), skip_rows, None)
+            head = [h.strip() if isinstance(h, str) else h for h in next(rows, [])]
+            at = [head.index(c) if c in head else None for c in columns]
+            for row in rows:
+                yield *(row[i] or None if i is not None and i < len(row) else None for i in at), path
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = {c: [] for c in columns}
-            out["file_path"] = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rows = xlsx_sheet_rows(bytes(content), sheet)[skip_rows:]
-                if not rows:
-                    continue
-                head = [h.strip() if isinstance(h, str) else h for h in rows[0]]
-                pos = {c: head.index(c) if c in head else None for c in columns}
-                for r in rows[1:]:
-                    for c in columns:
-                        i = pos[c]
-                        v = r[i] if i is not None and i < len(r) else None
-                        out[c].append(None if v == "" else v)
-                    out["file_path"].append(path)
-            yield pd.DataFrame(out)
+            for path in pdf["path"]:
+                yield from in_frames(records(path), [*columns, "file_path"])
     return run
 
 
@@ -254,10 +292,8 @@ def read_excel(spark: SparkSession, path: str, sheet: str, skip_rows: int,
     cast by Spark (decimals round to the declared scale); empty cells are NULL.
     """
     names = schema.fieldNames()
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", True).load(path).select("path", "content"))
     text_schema = ", ".join(f"`{c}` string" for c in names) + ", file_path string"
-    rows = files.mapInPandas(_workbook_rows(sheet, skip_rows, names), text_schema)
+    rows = _listed(spark, path, "*.xlsx").mapInPandas(_workbook_rows(sheet, skip_rows, names), text_schema)
     typed = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")

@@ -7,21 +7,22 @@ adds credentials and ``renew()`` replaces an expired signature.  HTTP, auth
 schemes and proxies live in the transport; this module plans and runs the
 requests:
 
-1. one small Spark job asks every key for its first page and derives the number
-   of pages from the reported total and the size of the page that came back;
-2. the page numbers of every key are exploded into a request table and
-   spread over tasks, so a key with many pages is fetched by many tasks; a key
-   without a reported total is read page after page until one is empty;
-3. each task fetches its pages with bounded retries and emits one row per
-   record as JSON text, parsed by ``from_json`` with the declared schema.
-
-Fetching is read-only, so a retried task simply fetches its pages again.
+1. a first Spark job asks every key for its first page, which also tells the
+   reported total and how many records the server puts on a page; a key without a
+   total is read page after page until one is empty;
+2. a second job spreads the other expected pages of all keys over tasks, so a key
+   with many pages is fetched by many tasks;
+3. keys that fall short of their total, as when later pages are shorter than the
+   first, are read on until it is reached or a page is empty.
+
+Each job lands its records as JSON text in the shared folder, so every record is
+fetched once, whatever is done with the result.  A page is retried a bounded number
+of times, and a retried task fetches its pages again and replaces what it had.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayline.session import work_dir
+
 
 class TransientError(Exception):
     """A failed request worth retrying (timeouts, 5xx, throttling)."""
@@ -78,42 +81,24 @@ def fetch_page(transport, signer, request: dict, spec: PagingSpec) -> dict:
             time.sleep(spec.retry_wait_s)
 
 
-def _page_counts(transport, signer, key_cols: Sequence[str], spec: PagingSpec):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pages = []
-            for row in pdf[list(key_cols)].itertuples(index=False):
-                req = dict(zip(key_cols, row), page=spec.first_page, size=spec.page_size)
-                env = fetch_page(transport, signer, req, spec)
-                total = _dig(env, spec.total_field)
-                received = len(_dig(env, spec.records_field) or [])
-                if total is None:
-                    pages.append(-1 if received else 0)
-                else:  # the server may cap its pages below the requested size
-                    pages.append(math.ceil(int(total) / (received or spec.page_size)))
-            out = pdf[list(key_cols)].copy()
-            out["pages"] = pages
-            yield out
-    return run
-
-
 def _pages(transport, signer, key_cols: Sequence[str], spec: PagingSpec):
+    """Records of each request: a key, its first ``page``, and how many records are
+    still ``wanted`` (-1: as many as the total or an empty page will tell)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                key = {c: rec[c] for c in key_cols}
-                page, until_empty = int(rec["page"]), bool(rec["until_empty"])
-                while True:
-                    env = fetch_page(transport, signer, dict(key, page=page, size=spec.page_size), spec)
-                    items = _dig(env, spec.records_field) or []
-                    if items:
-                        yield pd.DataFrame({
-                            **{c: [v] * len(items) for c, v in key.items()}, "page": page,
-                            "position": range(len(items)),
-                            "record": [json.dumps(item, ensure_ascii=False) for item in items]})
-                    if not (until_empty and items):
+            for *key, page, wanted in pdf[[*key_cols, "page", "wanted"]].itertuples(index=False):
+                key = dict(zip(key_cols, key))
+                while wanted:
+                    env = fetch_page(transport, signer, dict(key, page=int(page), size=spec.page_size), spec)
+                    items, total = _dig(env, spec.records_field) or [], _dig(env, spec.total_field)
+                    if not items:
                         break
+                    yield pd.DataFrame({
+                        **{c: [v] * len(items) for c, v in key.items()}, "page": page, "position": range(len(items)),
+                        "record": [json.dumps(item, ensure_ascii=False) for item in items],
+                        "total": -1 if total is None else int(total)})
                     page += 1
+                    wanted = max(0, wanted - len(items)) if wanted > 0 else 0 if total is not None else -1
     return run
 
 
@@ -122,32 +107,45 @@ def keyed_paged_scan(spark: SparkSession, keys: DataFrame, transport, schema: T.
                      partitions: int | None = None) -> DataFrame:
     """Every record of one paged endpoint per row of ``keys``.
 
-    The transport gets the key values as text.  Returns the key columns with
-    their own types, ``page``, ``position`` and the record's fields.  Keys with
-    no records add no rows.
+    The transport gets the key values as text, a NULL as None.  Returns the key
+    columns with their own types, ``page``, ``position`` and the record's fields,
+    read from where they were landed.  Keys with no records add no rows.
     """
     key_cols, key_types = keys.columns, dict(keys.dtypes)
-    keys = keys.select(*[F.col(c).cast("string").alias(c) for c in key_cols])
-    key_schema = ", ".join(f"`{c}` string" for c in key_cols)
-    counted = keys.mapInPandas(_page_counts(transport, signer, key_cols, spec),
-                               f"{key_schema}, pages int")
-    last = F.greatest(F.col("pages"), F.lit(1)) + F.lit(spec.first_page - 1)
-    requests = (counted.where(F.col("pages") != 0)
-                .select(*key_cols, (F.col("pages") < 0).alias("until_empty"),
-                        F.explode(F.sequence(F.lit(spec.first_page), last)).alias("page")))
+    text = ", ".join(f"`{c}` string" for c in key_cols)
+    landed_schema = f"{text}, page int, position int, record string, total long"
     n = partitions or spark.sparkContext.defaultParallelism
-    records = requests.repartition(n).mapInPandas(
-        _pages(transport, signer, key_cols, spec),
-        f"{key_schema}, page int, position int, record string")
+    landing = work_dir(spark, "pages")
+
+    def land(requests: DataFrame, part: str) -> DataFrame:
+        requests.repartition(n).mapInPandas(_pages(transport, signer, key_cols, spec), landed_schema) \
+            .write.parquet(f"{landing}/{part}")
+        return spark.read.schema(landed_schema).parquet(f"{landing}/{part}")
+
+    first = land(keys.select(*[F.col(c).cast("string").alias(c) for c in key_cols],
+                             F.lit(spec.first_page).alias("page"), F.lit(-1).alias("wanted")), "first")
+    planned = F.ceil(F.col("total") / F.col("size")) + spec.first_page - 1
+    open_keys = first.where("total >= 0").groupBy(*key_cols) \
+        .agg(F.max("total").alias("total"), F.count("*").alias("size")).where("total > size") \
+        .withColumn("last", planned.cast("int"))
+    rest = land(open_keys.select(*key_cols, F.explode(F.sequence(F.lit(spec.first_page + 1), "last")).alias("page"),
+                                 F.lit(-1).alias("wanted")), "planned")
+    fetched = first.unionByName(rest).where("total >= 0").groupBy(*key_cols) \
+        .agg(F.max("total").alias("total"), F.count("*").alias("fetched"),
+             F.max(F.when(F.col("page") == spec.first_page, F.col("position")) + 1).alias("size")) \
+        .where("fetched < total")
+    more = land(fetched.select(*key_cols, (planned + 1).cast("int").alias("page"),
+                               (F.col("total") - F.col("fetched")).alias("wanted")), "more")
     parsed = F.from_json("record", schema)
-    return records.select(*[F.col(c).cast(key_types[c]).alias(c) for c in key_cols], "page", "position",
-                          *[parsed[f.name].alias(f.name) for f in schema.fields])
+    return first.unionByName(rest).unionByName(more).select(
+        *[F.col(c).cast(key_types[c]).alias(c) for c in key_cols], "page", "position",
+        *[parsed[f.name].alias(f.name) for f in schema.fields])
 
 
 def paged_scan(spark: SparkSession, transport, schema: T.StructType,
                spec: PagingSpec = PagingSpec(), signer=None,
                partitions: int | None = None) -> DataFrame:
-    """Every record of a single paged endpoint, in page order per task."""
+    """Every record of a single paged endpoint."""
     keys = spark.createDataFrame([("all",)], "endpoint string")
     return keyed_paged_scan(spark, keys, transport, schema, spec, signer, partitions) \
         .drop("endpoint")

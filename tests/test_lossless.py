@@ -5,7 +5,10 @@ All records here are made up for the tests.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +45,31 @@ def test_every_page_is_fetched(spark, cap, total):
     assert sorted(r.n for r in got.collect()) == list(range(30))
 
 
+class UnevenEndpoint:
+    """Serves the records of each user in pages of uneven sizes, and notes each request."""
+
+    def __init__(self, sizes: list[int], users: dict, log: str):
+        self.sizes, self.users, self.log = sizes, users, log
+
+    def get(self, request: dict) -> dict:
+        with open(f"{self.log}/{request['user']}-{request['page']}-{uuid.uuid4().hex}", "w"):
+            pass
+        count, page = self.users[request["user"]], request["page"] - 1
+        bounds = [0, *accumulate(self.sizes[i % len(self.sizes)] for i in range(page + 1))]
+        return {"data": [{"n": n} for n in range(bounds[page], min(count, bounds[page + 1]))], "paging": {"total": count}}
+
+
+@pytest.mark.parametrize("sizes", [[10, 5], [10, 5, 5, 5], [3, 10], [7]])
+def test_uneven_pages_lose_nothing(spark, scratch, sizes):
+    users = {"busy": 900, "calm": 3, None: 41, "none": 0, "None": 12}
+    keys = spark.createDataFrame([(u,) for u in users], "user string")
+    got = rest.keyed_paged_scan(spark, keys, UnevenEndpoint(sizes, users, scratch), RECORD)
+    for _ in range(2):  # a second look doesn't fetch again
+        assert Counter((r.user, r.n) for r in got.collect()) == Counter((u, n) for u in users for n in range(users[u]))
+    requests = [name.rsplit("-", 1)[0] for name in os.listdir(scratch)]
+    assert requests.count("busy-1") == requests.count("busy-2") == 1
+
+
 def test_backfill_windows_can_be_fetched(spark):
     windows = rest.backfill_requests(spark, "2024-01-01", "2024-01-14")
     got = rest.keyed_paged_scan(spark, windows, PagedEndpoint(10, False), RECORD)
@@ -122,6 +150,15 @@ def test_blank_records_are_rows(spark, scratch):
     assert [r.name for r in got] == ["a", None, 'b\nc " d']
 
 
+@pytest.mark.parametrize("escape", ["\\", '"', None])
+def test_records_may_be_cut_anywhere(escape):
+    text = 'a,"b\r\nc"\r\n\n"",d\n"e ""f"" \n",g\nlast "one'
+    for size in range(1, len(text) + 1):
+        pieces = [text[i:i + size] for i in range(0, len(text), size)]
+        assert list(files.stream_records(pieces, escape=escape)) == \
+            ['a,"b\r\nc"', "", '"",d', '"e ""f"" \n",g', 'last "one']
+
+
 def test_a_redelivered_file_of_equal_length_is_copied(spark, scratch):
     manifest = spark.createDataFrame([("in.txt", "e", "land/in.txt", "archive/in.txt")],
                                      "source_key string, entity string, landing_key string, archive_key string")
