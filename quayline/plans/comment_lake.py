@@ -94,9 +94,7 @@ def run_landing_to_raw(spark: SparkSession, landed: DataFrame, raw_path: str, au
             started_at=started, ended_at=lake.now_text(), job_name=ctx.job_name,
             run_id=ctx.run_id)])
         return "skipped"
-    lake.write_load_partitions(raw, raw_path)
-    written = raw.select("load_id").distinct()
-    counts = lake.load_counts(spark, raw_path, raw.schema, written)
+    counts = lake.load_counts(spark, raw_path, lake.write_loads(raw, raw_path))
     lake.append_audit(spark, audit_path, lake.audit_rows_from_counts(
         counts, "raw", raw_path, "succeeded", started, lake.now_text(), ctx.job_name,
         ctx.run_id))
@@ -147,11 +145,10 @@ def run_raw_to_enriched(spark: SparkSession, raw: DataFrame, enriched_path: str,
     try:
         valid, bad = quality.split(raw, enriched_rules() if rules is None else rules)
         enriched = conform.enrich(valid, primary_keys, ctx)
-        loads = raw.select("load_id").distinct()
-        lake.replace_loads(enriched, enriched_path, loads)
-        lake.replace_loads(bad, quarantine_path, loads)
-        counts = loads.join(lake.load_counts(spark, enriched_path, enriched.schema, loads), "load_id", "left") \
-            .select("load_id", F.coalesce("row_count", F.lit(0)).alias("row_count"))
+        passed, failed = lake.write_loads(enriched, enriched_path), lake.write_loads(bad, quarantine_path)
+        lake.clear_loads(spark, enriched_path, failed - passed)
+        lake.clear_loads(spark, quarantine_path, passed - failed)
+        counts = lake.load_counts(spark, enriched_path, passed | failed)
         lake.append_audit(spark, audit_path, lake.audit_rows_from_counts(
             counts, "enriched", enriched_path, "succeeded", started, lake.now_text(),
             ctx.job_name, ctx.run_id))

@@ -22,7 +22,7 @@ from quayline.functions import lookups as lk
 from quayline.functions.text import canonical_int_text, parse_datetime, url_extension
 from quayline.operators import dedup
 from quayline.sinks import lake
-from quayline.sources import rest
+from quayline.sources import attachments, rest
 from quayline.sources.tables import read_table
 
 DEFAULT_RUN_INSTANT = "2025-01-01T00:00:00Z"
@@ -407,26 +407,19 @@ def normalize_call_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      read_table(spark, tables_dir, "agent_roster"))
 
 
-def recording_fetch_manifest(spark: SparkSession, tables_dir: str, fetcher=None,
-                             store_root: str | None = None,
-                             status_path: str | None = None) -> DataFrame:
-    """Each call recording to download once, with the key it is stored under.
+def recording_fetch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each call recording to download once, with the key it is stored under."""
+    return (normalize_call_records(spark, tables_dir)
+            .where(F.col("recording_url").isNotNull() & F.col("recording_path").isNotNull())
+            .select("recording_path", "recording_url").distinct())
 
-    With a ``fetcher`` every listed URL is fetched once into
-    ``<store_root>/<recording_path>`` (keys already present are skipped) and
-    one status row per URL is written to ``status_path``.
-    """
-    calls = normalize_call_records(spark, tables_dir)
-    manifest = (calls.where(F.col("recording_url").isNotNull()
-                            & F.col("recording_path").isNotNull())
-                .select("recording_path", "recording_url").distinct())
-    if fetcher is not None:
-        from quayline.sources import attachments
-
-        statuses = attachments.fetch_attachments(manifest, fetcher, store_root,
-                                                 "recording_path", "recording_url")
-        statuses.write.mode("errorifexists").parquet(status_path)
-    return manifest
+
+def fetch_recordings(spark: SparkSession, tables_dir: str, fetcher: attachments.Fetcher, store_root: str,
+                     status_path: str) -> DataFrame:
+    """Fetch all listed recordings into the store; status and size of each."""
+    return attachments.fetch_attachments(recording_fetch_manifest(spark, tables_dir), fetcher, store_root, status_path,
+                                         "recording_path", "recording_url") \
+        .select("recording_path", "recording_url", "status", "bytes")
 
 
 def call_agent_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,12 @@ def recon_monthly_summary(spark: SparkSession, tables_dir: str, year: int = 2024
     return rc.monthly_summary(_classified(spark, tables_dir, rc.months_of_year(year)))
 
 
+def recon_recurring_mismatches(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    """Clients and products in mismatch in consecutive months of ``year``: the
+    systematic faults to repair first."""
+    return rc.recurring_mismatches(_classified(spark, tables_dir, rc.months_of_year(year)))
+
+
 def recon_one_sided_keys(spark: SparkSession, tables_dir: str, month: int = 202401) -> DataFrame:
     """Business keys of ``month`` found in only one publication."""
     new, old = _sales(spark, tables_dir)
@@ -214,6 +220,15 @@ RECON_MONTHLY_SUMMARY_SQL = (
     + """SELECT year_month, type, count(*) AS mismatch_rows, sum(qty_diff) AS total_qty_diff,
        count(DISTINCT client_code) AS distinct_clients FROM c GROUP BY year_month, type""")
 
+RECON_RECURRING_MISMATCHES_SQL = (
+    _CLASSIFIED_BODY.format(month_filter="n.year_month BETWEEN 202401 AND 202412")
+    + """, d AS (SELECT client_code, product_code, year_month, count(*) AS n, sum(qty_diff) AS q
+       FROM c WHERE type IS DISTINCT FROM 'acceptable' GROUP BY ALL),
+p AS (SELECT *, year_month - row_number() OVER (PARTITION BY client_code, product_code ORDER BY year_month) AS run FROM d)
+SELECT client_code, product_code, min(year_month) AS first_month, max(year_month) AS last_month,
+       count(*) AS months, sum(n) AS mismatch_rows, sum(q) AS total_qty_diff
+FROM p GROUP BY client_code, product_code, run HAVING count(*) > 1""")
+
 RECON_ONE_SIDED_KEYS_SQL = """
 WITH n AS (SELECT year_month, market_code, product_code, client_code, territory_type_name,
                   territory_code, count(*) AS row_count, sum(sales_qty) AS sales_qty

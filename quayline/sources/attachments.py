@@ -1,58 +1,80 @@
 """Downloading attachments (such as call recordings) listed in a manifest.
 
-The manifest has one row per distinct ``(key, url)``.  Tasks fetch each URL
-through a caller-supplied picklable *fetcher* (``fetch(url) -> bytes``) and
-store it under ``<store_root>/<key>`` with ``pyarrow.fs``.  A key already
-present is not fetched again, and each object is written under a temporary
-name and moved into place, so a retried task neither fetches twice nor
-leaves a partial file.  One status row per URL is returned.
+The manifest pairs storage keys with URLs; a URL may be listed under several keys and
+a key with several URLs.  Each URL is fetched by one task through a caller-supplied
+picklable *fetcher* and kept under ``<store_root>/fetched/<hash of the URL>``; from
+there it is copied to each of its keys.  What is kept there is the ledger: a URL is
+not fetched again by a retried task or a later run.  Objects are written under a
+temporary name and moved into place, so none is ever partial.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterator
+from typing import Protocol
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-STATUS_SCHEMA = "key string, url string, status string, bytes long, error string"
+STATUS_SCHEMA = "url string, keys array<string>, status string, bytes long, error string"
 
 
-def _fetcher(fetcher, store_root: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import uuid
+class Fetcher(Protocol):
+    def fetch(self, url: str) -> bytes:
+        """The attachment at ``url``; raises FileNotFoundError if there is none."""
+
+
+def _put(store: fs.FileSystem, path: str, data: bytes) -> None:
+    store.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    part = f"{path}.part-{uuid.uuid4().hex}"
+    with store.open_output_stream(part) as out:
+        out.write(data)
+    store.move(part, path)
+
 
-        from pyarrow import fs
+def _fetched(store: fs.FileSystem, base: str, fetcher: Fetcher, url: str, keys: list[str]) -> int:
+    """Fetch ``url`` unless that was done before, put it under ``keys``; its size."""
+    kept = f"{base}/fetched/{hashlib.sha256(url.encode()).hexdigest()}"
+    if store.get_file_info(kept).type == fs.FileType.NotFound:
+        _put(store, kept, fetcher.fetch(url))
+    size = store.get_file_info(kept).size
+    for key in keys:
+        with store.open_input_file(kept) as stream:
+            _put(store, f"{base}/{key}", stream.read())
+    return size
 
+
+def _fetch_all(fetcher: Fetcher, store_root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(store_root)
         for pdf in batches:
-            out = {"key": [], "url": [], "status": [], "bytes": [], "error": []}
-            for key, url in zip(pdf["key"], pdf["url"]):
-                dst = f"{base}/{key}"
-                info = store.get_file_info(dst)
-                status, size, error = "present", info.size, None
-                if info.type != fs.FileType.File:
-                    try:
-                        data = fetcher.fetch(url)
-                        store.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                        tmp = f"{dst}.tmp-{uuid.uuid4().hex}"
-                        with store.open_output_stream(tmp) as o:
-                            o.write(data)
-                        store.move(tmp, dst)
-                        status, size = "fetched", len(data)
-                    except Exception as exc:
-                        status, size, error = "failed", None, str(exc)
-                out["key"].append(key)
-                out["url"].append(url)
-                out["status"].append(status)
-                out["bytes"].append(size)
-                out["error"].append(error)
-            yield pd.DataFrame(out)
+            rows = []
+            for url, keys in zip(pdf["url"], pdf["keys"]):
+                try:
+                    rows.append((url, keys, "fetched", _fetched(store, base, fetcher, url, list(keys)), None))
+                except FileNotFoundError:
+                    rows.append((url, keys, "missing", None, None))
+                except Exception as error:  # one bad attachment must not stop the others
+                    rows.append((url, keys, "failed", None, str(error)))
+            yield pd.DataFrame(rows, columns=["url", "keys", "status", "bytes", "error"])
     return run
 
 
-def fetch_attachments(manifest: DataFrame, fetcher, store_root: str, key_col: str = "key",
-                      url_col: str = "url") -> DataFrame:
-    """Fetch every manifest URL once into the store; one status row per URL."""
-    rows = manifest.select(manifest[key_col].alias("key"), manifest[url_col].alias("url"))
-    return rows.mapInPandas(_fetcher(fetcher, store_root), STATUS_SCHEMA)
+def fetch_attachments(manifest: DataFrame, fetcher: Fetcher, store_root: str, status_path: str,
+                      key_col: str = "key", url_col: str = "url", partitions: int | None = None) -> DataFrame:
+    """Fetch every URL of the manifest into the store and save each pair's outcome.
+
+    Returns the rows written to ``status_path``: the key and URL columns, ``status``
+    (``fetched``, ``missing`` or ``failed``), ``bytes`` and ``error``.
+    """
+    spark = manifest.sparkSession
+    urls = manifest.groupBy(F.col(url_col).alias("url")).agg(F.sort_array(F.collect_set(key_col)).alias("keys"))
+    done = urls.repartition(partitions or spark.sparkContext.defaultParallelism, "url") \
+        .mapInPandas(_fetch_all(fetcher, store_root), STATUS_SCHEMA)
+    done.select(F.explode("keys").alias(key_col), F.col("url").alias(url_col), "status", "bytes", "error") \
+        .write.parquet(status_path)
+    return spark.read.parquet(status_path)

@@ -96,7 +96,7 @@ def in_frames(rows: Iterable[tuple], columns: Sequence[str]) -> Iterator[pd.Data
         yield pd.DataFrame(some, columns=list(columns))
 
 
-def _listed(spark: SparkSession, path: str, path_glob: str | None) -> DataFrame:
+def listed(spark: SparkSession, path: str, path_glob: str | None) -> DataFrame:
     """The paths of the files under ``path``; none is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if path_glob:
@@ -151,7 +151,7 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep:
     Adds ``file_path``.  Unquoted empty fields are NULL; quoted empty fields
     are ``''``.
     """
-    records = _listed(spark, path, path_glob).mapInPandas(
+    records = listed(spark, path, path_glob).mapInPandas(
         _records_of_files(encoding, skip_rows, header, quote, escape), "path string, record string")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return records.select(*parse_records(records, "record", schema, sep, quote, escape),
@@ -197,7 +197,7 @@ def read_zip_members(spark: SparkSession, path: str, pattern: str, schema: T.Str
 
     ``with_archive`` adds ``file_path``, the archive each row came from.
     """
-    records = _listed(spark, path, "*.zip").mapInPandas(
+    records = listed(spark, path, "*.zip").mapInPandas(
         _zip_members(pattern, encoding, header, quote, escape), "archive string, member string, record string")
     extra = [F.col("archive").alias("file_path")] if with_archive else []
     return records.select(*parse_records(records, "record", schema, sep, quote, escape, options),
@@ -293,7 +293,7 @@ def read_excel(spark: SparkSession, path: str, sheet: str, skip_rows: int,
     """
     names = schema.fieldNames()
     text_schema = ", ".join(f"`{c}` string" for c in names) + ", file_path string"
-    rows = _listed(spark, path, "*.xlsx").mapInPandas(_workbook_rows(sheet, skip_rows, names), text_schema)
+    rows = listed(spark, path, "*.xlsx").mapInPandas(_workbook_rows(sheet, skip_rows, names), text_schema)
     typed = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")

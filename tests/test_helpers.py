@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-
+import uuid
 
 from quayline.functions import text
 from quayline.operators import conform
@@ -37,33 +37,38 @@ def test_drop_helpers_and_union(spark):
     assert u.count() == 3 and set(u.columns) == {"x", "yTemp", "w"}
 
 
-class _Files:
-    """A fetcher reading local files, made up for the test."""
+class _Recordings:
+    """A made-up store that notes each request."""
 
-    def __init__(self):
-        self.calls = 0
+    def __init__(self, log):
+        self.log = log
 
     def fetch(self, url):
-        with open(url[len("file://"):], "rb") as fh:
-            return fh.read()
-
-
-def test_fetch_attachments_once(spark, scratch):
-    src = os.path.join(scratch, "src.mp3")
-    with open(src, "wb") as fh:
-        fh.write(b"\x00\x01recording")
-    manifest = spark.createDataFrame([("calls/a.mp3", f"file://{src}"),
-                                      ("calls/b.mp3", "file:///nonexistent.mp3")],
-                                     "key string, url string")
-    store = f"file://{scratch}/store"
-    first = {r.key: r.status for r in
-             attachments.fetch_attachments(manifest, _Files(), store).collect()}
-    again = {r.key: r.status for r in
-             attachments.fetch_attachments(manifest, _Files(), store).collect()}
-    assert first == {"calls/a.mp3": "fetched", "calls/b.mp3": "failed"}
-    assert again["calls/a.mp3"] == "present"
-    with open(os.path.join(scratch, "store", "calls", "a.mp3"), "rb") as fh:
-        assert fh.read() == b"\x00\x01recording"
+        with open(os.path.join(self.log, f"{url}-{uuid.uuid4().hex}"), "w"):
+            pass
+        if url == "gone":
+            raise FileNotFoundError(url)
+        if url == "broken":
+            raise ValueError("connection closed")
+        return url.encode() * 3
+
+
+def test_each_url_is_fetched_once_for_all_its_keys(spark, scratch):
+    pairs = [("a/1.mp3", "one"), ("b/1.mp3", "one"), ("a/2.mp3", "two"), ("a/1.mp3", "one"), ("a/3.mp3", "gone"),
+             ("a/4.mp3", "broken")]
+    manifest = spark.createDataFrame(pairs, "key string, url string")
+    os.mkdir(f"{scratch}/log")
+    for run in (1, 2):
+        got = attachments.fetch_attachments(manifest, _Recordings(f"{scratch}/log"), f"file://{scratch}/store",
+                                            f"{scratch}/status-{run}")
+        assert sorted((r.key, r.url, r.status, r.bytes) for r in got.collect()) == [
+            ("a/1.mp3", "one", "fetched", 9), ("a/2.mp3", "two", "fetched", 9), ("a/3.mp3", "gone", "missing", None),
+            ("a/4.mp3", "broken", "failed", None), ("b/1.mp3", "one", "fetched", 9)]
+    asked = [name.split("-")[0] for name in os.listdir(f"{scratch}/log")]
+    assert asked.count("one") == asked.count("two") == 1
+    for key in ("a/1.mp3", "b/1.mp3"):
+        with open(f"{scratch}/store/{key}", "rb") as stream:
+            assert stream.read() == b"oneoneone"
 
 
 def test_copy_files_byte_exact_and_idempotent(spark, scratch):
@@ -148,27 +153,3 @@ def test_recording_stamps_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["20240310-020457", None]
-
-
-class _EchoFetcher:
-    """Returns made-up bytes for any URL (the recording host is not reachable in tests)."""
-
-    def fetch(self, url):
-        return url.encode()
-
-
-def test_recordings_fetched_once(spark, data_root, scratch):
-    from quayline.plans import crm
-
-    tables = f"{data_root}/sf0.001"
-    store = f"file://{scratch}/store"
-    manifest = crm.recording_fetch_manifest(spark, tables, _EchoFetcher(), store,
-                                            f"{scratch}/status1")
-    first = spark.read.parquet(f"{scratch}/status1")
-    assert first.count() == manifest.count()
-    assert {r.status for r in first.collect()} == {"fetched"}
-    crm.recording_fetch_manifest(spark, tables, _EchoFetcher(), store, f"{scratch}/status2")
-    assert {r.status for r in spark.read.parquet(f"{scratch}/status2").collect()} == {"present"}
-    r = manifest.first()
-    with open(os.path.join(scratch, "store", r.recording_path), "rb") as fh:
-        assert fh.read() == r.recording_url.encode()

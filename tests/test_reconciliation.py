@@ -21,6 +21,7 @@ CASES = [
     (job.reporting_period_slice, job.REPORTING_PERIOD_SLICE_SQL, False),
     (job.client_skew_profile, job.CLIENT_SKEW_PROFILE_SQL, False),
     (job.late_flow_report, job.LATE_FLOW_REPORT_SQL, False),
+    (job.recon_recurring_mismatches, job.RECON_RECURRING_MISMATCHES_SQL, False),
     (job.recon_label_shares, job.RECON_LABEL_SHARES_SQL, False),
 ]
 
@@ -145,3 +146,13 @@ def test_quantiles_rank_bound(spark, data_root):
             lo = sum(v < q for v in vals)
             hi = sum(v <= q for v in vals)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_recurring_months_with_gaps(spark):
+    rows = [(1, 7, month, kind, D("1.5")) for month, kind in (
+        (202401, None), (202402, "x"), (202402, "x"), (202403, "acceptable"), (202404, "x"), (202406, "x"),
+        (202410, "x"), (202411, None), (202412, "x"))] + [(2, 7, 202403, "x", D(1)), (3, 7, 202401, "acceptable", D(1))]
+    table = spark.createDataFrame(rows, "client_code long, product_code int, year_month int, type string, "
+                                        "qty_diff decimal(19,4)")
+    got = sorted(map(tuple, rc.recurring_mismatches(table).collect()))
+    assert got == [(1, 7, 202401, 202402, 2, 3, D("4.5")), (1, 7, 202410, 202412, 3, 3, D("4.5"))]
