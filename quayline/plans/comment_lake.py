@@ -264,21 +264,23 @@ def mapped_warehouse_load(spark: SparkSession, tables_dir: str,
 PROFILED_COLUMNS = COMMENT_COLUMNS + ["load_id"]
 
 
-def profiled_warehouse_load(spark: SparkSession, tables_dir: str,
-                            with_load_id: bool = True) -> DataFrame:
+def profiled_warehouse_load(spark: SparkSession, tables_dir: str, with_load_id: bool = True,
+                            table: str | None = None) -> DataFrame:
     """Measured widths and declared types of every landed column.
 
-    The target is created from the declared types (widths kept as column
-    metadata) and every row is loaded into it.
+    A catalog table is created with the declared types, which later inserts have to
+    keep to, and every landed row is loaded into it.
     """
     landed = landed_with_load(spark, tables_dir)
     cols = PROFILED_COLUMNS if with_load_id else COMMENT_COLUMNS
-    profile = typed.width_profile(landed, cols)
     out = work_dir(spark, "profiled_warehouse_load")
-    declared = {r.column_name: r.declared_type for r in profile.collect()}
-    target = landed.select(*[F.col(c).alias(c, metadata={"declared_type": declared[c]})
-                             for c in cols])
-    target.write.mode("errorifexists").parquet(f"{out}/target")
+    typed.width_profile(landed, cols).write.parquet(f"{out}/profile")
+    profile = spark.read.parquet(f"{out}/profile")
+    declared = {r.column_name: r.declared_type.replace("varchar(max)", "string") for r in profile.collect()}
+    table = table or f"profiled_comments_{out.rsplit('/', 1)[-1][:12]}"
+    spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{c}` {declared[c]}' for c in cols)}) "
+              f"USING parquet LOCATION '{out}/target'")
+    landed.select(*cols).write.insertInto(table)
     return profile
 
 

@@ -95,7 +95,7 @@ def compile_out(o: Out, local_time: str) -> Column:
     if o.kind == "pluck":
         return F.transform(o.source, lambda e: F.coalesce(e[o.value].cast("string"), F.lit("")))
     if o.kind == "constant":
-        return F.lit(o.value)
+        return F.lit(None).cast("string") if o.value is None else F.lit(o.value)
     if o.kind == "feed_url":
         return text.feed_url(o.source)
     if o.kind == "feed_type":
@@ -151,6 +151,32 @@ CHAT_FOLLOWER = [
     path("load_id"),
 ]
 
+# Messages share a table with visits, whose other columns they leave empty.
+SMS = [
+    path("scrm_id", "id"), path("ucode", "externalUserId"), path("created", "createTime"),
+    path("msg_content", "textContent"), path("operator", "creator"), path("cwid", "createWxworkUserId"),
+    *(constant(name, None) for name in (
+        "remarks", "last_follow_time", "communication_stage", "stage_detail", "is_recruit", "follow_up", "follow_type",
+        "send_email", "follow_state", "complete_time", "manner", "merit", "product", "name", "mobile")),
+    run_time("last_updt_time"), constant("feed_type", "2"), path("load_id"),
+]
+
+COURSE_SUBMISSION = [
+    path("submit_id", "submitId"), path("course_id", "courseId"), path("course_title", "courseTitle"), path("avatar"),
+    path("calendar_id", "calendarId"), path("calendar_title", "calendarTitle"), path("user_id", "userId"),
+    path("user_name", "userName"), path("user_mobile", "userMobile"), path("unionid"),
+    path("external_user_id", "externalUserId"), path("duration"), path("study_duration", "studyDuration"),
+    path("answer_score", "answerScore"), path("question_count", "questionCount"), path("choice_count", "choiceCount"),
+    path("choice_correct_count", "choiceCorrectCount"), path("created_at", "createdAt"), path("updated_at", "updatedAt"),
+    path("load_id"),
+]
+
+# Which agent follows a customer, and since when.
+ASSIGNMENT = [
+    path("external_user_id", "externalUserId"), path("user_id", "wxworkUserId"), path("user_name", "wxworkUserName"),
+    path("begin_time", "beginTime"), run_time("etl_time"), path("load_id"),
+]
+
 BROWSING = [
     path("id"), path("desc"),
     last("customer_name", "dataRadarResponse.material4DataRadarResponseList", "customerName"),

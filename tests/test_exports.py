@@ -6,10 +6,12 @@ import glob
 import gzip
 import json
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from quayline.plans import comment_lake, exports, reconciliation
+from quayline.plans import comment_lake, crm, exports, reconciliation
 from quayline.session import checkpoint_root
 from quayline.sinks import export
 from tests.oracle import assert_same_rows, duck, rows_of_spark
@@ -25,6 +27,51 @@ def test_summary_export_overwrites(spark, data_root, scratch):
     assert_same_rows(again, duck(tables), sql)
 
 
+def test_a_failed_export_keeps_the_old_rows(spark, scratch):
+    url = f"jdbc:derby:{scratch}/db;create=true"
+
+    def replace(*numbers):
+        export.jdbc_replace(spark.createDataFrame([(n,) for n in numbers], "n int"), url, "T", export.DERBY_DRIVER)
+
+    def held():
+        return sorted(r.n for r in export.jdbc_read(spark, url, "T", export.DERBY_DRIVER).collect())
+
+    replace(1, 2, 2)
+    assert held() == [1, 2, 2]
+    export._in_transaction(spark, url, export.DERBY_DRIVER, ['ALTER TABLE T ADD CONSTRAINT small CHECK ("n" < 10)'])
+    with pytest.raises(Exception, match="(?i)constraint"):
+        replace(3, 99)
+    assert held() == [1, 2, 2]
+    replace()
+    assert held() == []
+
+
+def test_profiled_table_has_the_declared_types(spark, small_dir):
+    spark.sql("DROP TABLE IF EXISTS profiled_check")
+    profile = comment_lake.profiled_warehouse_load(spark, small_dir, table="profiled_check")
+    declared = {r.column_name: r.declared_type.replace("varchar(max)", "string") for r in profile.collect()}
+    assert {r.col_name: r.data_type for r in spark.sql("DESCRIBE profiled_check").collect()} == declared
+    assert spark.table("profiled_check").count() == comment_lake.landed_with_load(spark, small_dir).count()
+    spark.sql("DROP TABLE profiled_check")
+
+
+def test_text_rows(spark):
+    """Values made up to hold brackets, quotes, no-break spaces and missing values."""
+    rows = [("['a'] \u00a0\"b\"", 7, ["Pain", "Händel/\u00a0"], ["x\u00a0y", "", "[z]"]), ("None", None, [], []),
+            ("null", 0, None, None), ("", 1, ["'"], ["nan"])]
+    table = spark.createDataFrame(rows, "name string, n int, interests array<string>, tags array<string>")
+    assert [tuple(r) for r in exports.text_rows(table, ["interests"]).collect()] == [
+        ("a \u00a0b", "7", '["Pain","Händel/\u00a0"]', "xy, , z"), (None, None, None, ""), ("null", "0", None, None),
+        ("", "1", '["\'"]', None)]
+
+
+def test_contacts_land_as_text(spark, data_root):
+    landed = exports.contacts_text_landing(spark, f"{data_root}/odd")
+    normalized = crm.normalize_contacts(spark, f"{data_root}/odd")
+    assert landed.columns == normalized.columns and {kind for _, kind in landed.dtypes} == {"string"}
+    assert Counter(landed.collect()) == Counter(exports.text_rows(normalized, ["interests"]).collect())
+
+
 def test_snapshot_and_unload(spark, data_root):
     tables = f"{data_root}/odd"
     con = duck(tables)
