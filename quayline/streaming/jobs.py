@@ -58,8 +58,9 @@ def landing_to_raw_stream(landed: DataFrame, raw_path: str, audit_path: str, che
     """Standardize each arriving landing file into the raw layer, exactly once.
 
     Each micro-batch is written to ``<raw_path>/batch_id=<n>/load_id=<L>/``
-    (overwrite, so a replayed batch rewrites its own folder) and one audit
-    row per processed file is appended.
+    and one audit row per processed file to ``<audit_path>/batch_id=<n>/``; a
+    replayed batch overwrites both.  Spark archives a batch's files when the next
+    batch begins, so the last ones wait for the next arrival.
     """
     raw = conform.landed_to_raw(landed, ori_cols_sequence, standard_columns)
 
@@ -71,11 +72,12 @@ def landing_to_raw_stream(landed: DataFrame, raw_path: str, audit_path: str, che
         spark = batch.sparkSession
         per_file = (spark.read.parquet(target).groupBy("source_file", "load_id")
                     .agg(F.count(F.lit(1)).alias("row_count")))
-        lake.append_audit(spark, audit_path, per_file.select(
+        lake.write_audit(per_file.select(
             F.lit("raw").alias("layer"), F.col("source_file").alias("target"), "load_id",
             "row_count", F.lit("succeeded").alias("status"), F.lit(started).alias("started_at"),
             F.lit(lake.now_text()).alias("ended_at"), F.lit("stream_landing_to_raw")
-            .alias("job_name"), F.lit(str(batch_id)).alias("run_id")))
+            .alias("job_name"), F.lit(str(batch_id)).alias("run_id")),
+            f"{audit_path}/batch_id={batch_id}", mode="overwrite")
 
     return (raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
