@@ -26,6 +26,8 @@ from quayline.sources.tables import read_table
 MARK_WORDS = 10
 # Least words of a repeated stretch that is removed.
 STRETCH_WORDS = 30
+# Digests whose rows are matched without moving them.
+FREQUENT = 1000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -166,10 +168,19 @@ def _grown(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _later(keys: DataFrame) -> DataFrame:
-    """The rows that are not the first with their digest, and the place that is (``kept``)."""
-    earliest = keys.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n")) \
-        .where("n > 1").select("digest", "kept")
-    return keys.join(earliest, "digest").where("doc_id <> kept.doc_id or first <> kept.first")
+    """The rows that are not the first with their digest, and the place that is (``kept``).
+
+    The rows of the most frequent digests, such as a line that a third of all
+    documents has, are matched where they lie; only the others are shuffled.
+    """
+    earliest = written(keys.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n"))
+                       .where("n > 1"), "substring_repeats")
+    frequent = written(earliest.orderBy(F.desc("n"), "digest").limit(FREQUENT).select("digest", "kept"), "substring_frequent")
+    digests = F.broadcast(frequent.select("digest"))
+    rare = earliest.select("digest", "kept").join(digests, "digest", "left_anti")
+    return keys.join(F.broadcast(frequent), "digest") \
+        .unionByName(keys.join(digests, "digest", "left_anti").join(rare, "digest")) \
+        .where("doc_id <> kept.doc_id or first <> kept.first")
 
 
 def repeated_stretches(documents: DataFrame, least_words: int = STRETCH_WORDS) -> DataFrame:
@@ -180,7 +191,8 @@ def repeated_stretches(documents: DataFrame, least_words: int = STRETCH_WORDS) -
     of adjoining or overlapping passages that are not the first of their kind and
     has at least ``least_words`` words, or is made of whole lines or paragraphs of
     any length.  Within a line, a few words said over and over do not repeat
-    themselves.  Null and blank texts have no stretches.
+    themselves.  Null and blank texts have no stretches.  Rows that repeat a doc_id
+    are one document: what they have in common is no repeat.
 
     Returns a row per stretch: ``doc_id``, ``start`` and ``end`` (code points of
     the original text, end exclusive), ``n_words`` and ``kept_doc_id``, a document
