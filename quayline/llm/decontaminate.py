@@ -1,16 +1,16 @@
 """Search for benchmark items that leaked into documents.
 
-A window as long as an item is laid over a document wherever the two share a
-five-word shingle; a window without one cannot resemble the item.  Windows and
-items get 64-bit SimHash fingerprints.  A fingerprint is cut into one block more
-than the search radius, so every item within the radius agrees with the window
-in at least one block and is found by an equi-join.  The candidates are then
-compared by the exact similarity of their weighted shingles.
+A window that resembles an item shares most five-word shingles with it, so it has at
+least one of the item's rarest, as many as may be missing plus one.  These bring
+documents and items together, while phrases that many items begin with do not.  Of
+such a document every window as long as the item is tried that has enough of the
+item's shingles.  Windows and items get 64-bit SimHash fingerprints; those within the
+search radius are compared by the exact similarity of their weighted shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.llm.storage import written
@@ -19,8 +19,7 @@ from quayline.sources.tables import read_table
 # At a similarity of 0.8, fingerprints differ in 10 of 64 bits on average, with a
 # standard deviation of 3; one pair in about ten thousand differs in more than 20.
 RADIUS = 20
-BLOCK_BITS = 3
-# Up to this many benchmark shingles (24 bytes each) are sent to every executor;
+# Up to this many benchmark shingles (16 bytes each) are sent to every executor;
 # more are joined by shuffling.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -31,9 +30,18 @@ aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
 
 # Shared weight over united weight, where a shingle weighs as often as it occurs.
 SIMILARITY = """
-aggregate(array_intersect(w.grams, i.grams), 0, (n, g) -> n + least(
-    size(filter(w.grams, x -> x = g)), size(filter(i.grams, x -> x = g))),
-    n -> n / (size(w.grams) + size(i.grams) - n))
+aggregate(array_intersect(grams, item), 0, (n, g) -> n + least(
+    size(filter(grams, x -> x = g)), size(filter(item, x -> x = g))),
+    n -> n / (size(grams) + size(item) - n))
+"""
+
+# Starts of the windows that hold at least ``need`` of the places ``hits``: from the
+# last start that reaches the last of them to the first of them.
+STARTS = """
+if(size(hits) < need, array(), array_distinct(flatten(transform(
+    filter(sequence(0, size(hits) - need), i -> get(hits, i + need - 1) - get(hits, i) < size(item)),
+    i -> sequence(greatest(0, get(hits, i + need - 1) - size(item) + 1),
+                  least(get(hits, i), greatest(0, size(grams) - size(item))))))))
 """
 
 
@@ -47,10 +55,15 @@ def _shingled(texts: DataFrame, *keep: str) -> DataFrame:
         .alias("grams"))
 
 
-def _blocks() -> Column:
-    """(block number, its bits) of a fingerprint, as one number each."""
-    return F.array(*(F.shiftright("fingerprint", BLOCK_BITS * b).bitwiseAND((1 << BLOCK_BITS) - 1) + (b << BLOCK_BITS)
-                     for b in range(RADIUS + 1)))
+def _rarest(items: DataFrame, threshold: float) -> DataFrame:
+    """(item_id, gram) of each item's shingles that the fewest items have, one more
+    than a window of ``threshold`` may lack."""
+    grams = items.select("item_id", F.size("item").alias("length"), F.explode("item").alias("gram"))
+    order = Window.partitionBy("item_id").orderBy("n", "gram")
+    return grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram") \
+        .withColumn("place", F.row_number().over(order)) \
+        .where(F.col("place") <= F.col("length") - F.ceil(F.col("length") * threshold - 1e-9) + 1) \
+        .select("item_id", "gram").distinct()
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -59,31 +72,31 @@ def leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     and ``text``; other columns are ignored.  Case and the kind of white space do
     not matter.  Texts and items that are null or have fewer than five words
-    match nothing.
+    match nothing.  Rows that repeat an id count as one document or item, which has
+    what any of them has.
 
     Returns a row per document and item with a similarity of ``threshold`` or
     more: ``doc_id``, ``item_id``, ``first_word`` (from 0) of the best window and
     its ``similarity``.  Empty tables give no rows.
     """
-    items = written(_shingled(benchmark, "item_id").withColumn("fingerprint", F.expr(FINGERPRINT)), "benchmark_items")
-    anchors = items.select(F.size("grams").alias("length"), F.posexplode("grams").alias("item_at", "gram")).distinct()
-    if anchors.count() <= BROADCAST_SHINGLES:
-        anchors = F.broadcast(anchors)
-
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size("grams") - F.col("length")))
+    documents = documents.select("doc_id", "text")
+    items = written(_shingled(benchmark, "item_id").withColumn("fingerprint", F.expr(FINGERPRINT))
+                    .withColumnsRenamed({"grams": "item", "fingerprint": "item_fingerprint"}), "benchmark_items")
+    rarest = written(_rarest(items, threshold), "benchmark_shingles")
+    if rarest.count() <= BROADCAST_SHINGLES:
+        rarest = F.broadcast(rarest)
     # The outer form keeps Spark from hashing every text twice, once to test for rows.
-    windows = _shingled(documents, "doc_id") \
-        .select("doc_id", "grams", F.posexplode_outer("grams").alias("at", "gram")).join(anchors, "gram") \
-        .select("doc_id", "length", start.alias("first_word"), "grams") \
-        .select("doc_id", "length", "first_word",
-                F.slice("grams", F.col("first_word") + 1, F.col("length")).alias("grams")).distinct()
-    windows = written(windows.withColumn("fingerprint", F.expr(FINGERPRINT)), "benchmark_windows")
-
-    found = windows.withColumn("block", F.explode(_blocks())).alias("w").join(
-        items.withColumn("length", F.size("grams")).withColumn("block", F.explode(_blocks())).alias("i"),
-        ["length", "block"]) \
-        .where(F.bit_count(F.col("w.fingerprint").bitwiseXOR(F.col("i.fingerprint"))) <= RADIUS)
-    return found.select("doc_id", "item_id", "first_word", F.expr(SIMILARITY).alias("similarity")) \
+    pairs = written(_shingled(documents, "doc_id").select("doc_id", F.explode_outer("grams").alias("gram"))
+                    .join(rarest, "gram").select("doc_id", "item_id").distinct(), "benchmark_pairs")
+
+    need = F.ceil((F.size("item") + F.least(F.size("item"), F.size("grams"))) * (threshold / (1 + threshold)) - 1e-9)
+    near = _shingled(documents.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id") \
+        .join(pairs, "doc_id").join(items, "item_id").withColumn("need", need.cast("int")) \
+        .withColumn("hits", F.expr("filter(sequence(0, size(grams) - 1), p -> array_contains(item, get(grams, p)))"))
+    windows = near.withColumn("first_word", F.explode(F.expr(STARTS))) \
+        .withColumn("grams", F.slice("grams", F.col("first_word") + 1, F.size("item"))) \
+        .where(F.bit_count(F.expr(FINGERPRINT).bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
+    return windows.select("doc_id", "item_id", "first_word", F.expr(SIMILARITY).alias("similarity")) \
         .where(F.col("similarity") >= threshold).groupBy("doc_id", "item_id") \
         .agg(F.max(F.struct("similarity", -F.col("first_word"))).alias("best")) \
         .select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.similarity")

@@ -26,7 +26,10 @@ def test_same_as_all_windows(spark):
         if i % 2:
             leak = list(rng.choice(items)[1])
             for _ in range(i % 5):
-                leak[rng.randrange(len(leak))] = rng.choice(words)
+                place = rng.randrange(len(leak))
+                leak[place:place + rng.randrange(2)] = rng.choices(words, k=rng.randrange(3))
+            if i % 7 == 0:  # its halves change places
+                leak = leak[len(leak) // 2:] + leak[:len(leak) // 2]
             at = rng.randrange(len(text) + 1)
             text[at:at] = leak
         documents.append((i, text))
@@ -48,6 +51,16 @@ def test_same_as_all_windows(spark):
     assert leaks(table.limit(0), bench).collect() == leaks(table, bench.limit(0)).collect() == []
 
 
+def test_a_window_between_two_alignments(spark):
+    """A made-up item with both ends changed and words put into its middle."""
+    item = [f"w{i}" for i in range(100)]
+    text = ["x"] * 20 + ["a", "b", "c"] + item[3:50] + list("defghi") + item[50:97] + ["j", "k", "l"] + ["y"] * 20
+    docs = spark.createDataFrame([(1, " ".join(text)), (1, " ".join(text)), (2, " ".join(item[:60]))],
+                                 "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 5)] and 0.8 <= found[0].similarity < 0.82
+
+
 def test_verbatim_items_are_found(spark, mid_dir):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet").collect()
     items = spark.read.parquet(f"{mid_dir}/benchmark.parquet").collect()
