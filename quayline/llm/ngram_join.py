@@ -37,7 +37,7 @@ from quayline.sources.tables import read_table
 SKETCH_LONGS, FINE_LONGS = 8, 64
 NEIGHBOURS = 2
 # N-grams are counted by the leading bits of their hash; a row carries this many counts.
-SLOTS, SLOTS_OF_ROW, SLOT_SHIFT = 1 << 20, 1 << 12, np.uint64(44)
+SLOTS, SLOTS_OF_ROW, SLOT_SHIFT = 1 << 20, 1 << 9, np.uint64(44)
 # Up to this many rows of two numbers are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -75,11 +75,13 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, dtype=np.int64)
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
         yield from _slot_rows(sums)
 
-    rows = texts.select("text").mapInArrow(count, "part int, counts binary").repartition("part") \
+    # A fixed number of partitions: few would be enough for the shuffle's compressed
+    # size, but each would hold many counts at once.
+    rows = texts.select("text").mapInArrow(count, "part int, counts binary").repartition(64, "part") \
         .mapInArrow(add, "part int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r["counts"], dtype=np.int64) for r in sorted(rows)]) \
         if rows else np.zeros(SLOTS)
