@@ -11,9 +11,10 @@ join finds the entries that can reach the threshold without forming the product:
 * For the pairs that meet, the bounds on their sizes and on 512-bit parity sketches
   discard most; the others' whole n-gram sets are intersected.
 * Documents with equal sets are one row of the matrix.  Of a large block, the rows
-  that meet in one column, only neighbours are compared at first; afterwards members
-  of different components are compared in full, so no link that matters to a
-  component is missed.
+  that meet in one column, each is compared at first with its neighbours and with the
+  most typical rows, as edited copies resemble their source more than one another.
+  Afterwards members of different components are compared in full, so no link that
+  matters to a component is missed.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from quayline.sources.tables import read_table
 # a fine one for the candidate pairs, which also tells long texts apart.
 SKETCH_LONGS, FINE_LONGS = 8, 64
 NEIGHBOURS = 2
+# So many of a large block's most typical rows are compared with all others.
+TYPICAL = 2
 # N-grams are counted by the leading bits of their hash; a row carries this many counts.
 SLOTS, SLOTS_OF_ROW, SLOT_SHIFT = 1 << 20, 1 << 9, np.uint64(44)
 # Up to this many rows of two numbers are sent to every executor.
@@ -102,35 +105,57 @@ def _rarest(grams: np.ndarray, common: np.ndarray, threshold: float) -> np.ndarr
 
 
 def _block_rows(size: int, threshold: float, common: np.ndarray):
-    """Rows (block, set_key) of (text): a block for each of a set's rarest n-grams."""
+    """Rows (block, rarity, set_key) of (text): a block for each of a set's rarest
+    n-grams.  ``rarity`` is low for sets of common n-grams, the typical ones of a group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}  # a task gives the blocks of equal sets once
         for batch in batches:
             for _, sets, keys in _grams_of_rows(batch.column(0), size):
-                blocks, owners = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+                blocks, owners, rarity = ([np.empty(0, dtype=np.int64)] for _ in range(3))
                 for grams, key in zip(sets, keys):
                     if key not in seen:
                         seen.add(key)
                         blocks.append(_rarest(grams, common, threshold).view(np.int64))
                         owners.append(np.full(len(blocks[-1]), key))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(blocks)), pa.array(np.concatenate(owners))], names=["block", "set_key"])
-
-    return run, "block long, set_key long"
+                        rarity.append(np.full(len(blocks[-1]), -int(1000 * common[grams >> SLOT_SHIFT].mean())))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (blocks, rarity, owners)],
+                                                 names=["block", "rarity", "set_key"])
+
+    return run, "block long, rarity long, set_key long"
+
+
+def _pairs_of_blocks(rows: np.ndarray, first: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Pairs (a, b) of near neighbours in the blocks of sorted rows, pairs of every row
+    with the first of its block, and which rows are of blocks that this leaves unfinished.
+    ``first`` holds earlier rows of the first block."""
+    rows = np.concatenate([first, rows])
+    begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0]))) if len(rows) else np.empty(0, int)
+    lengths = np.diff(np.append(begins, len(rows)))
+    large = np.repeat(lengths > NEIGHBOURS + 1, lengths)
+    begin = np.repeat(begins, lengths)
+    a, b = [], []
+    for gap in range(1, NEIGHBOURS + 1):
+        same = np.flatnonzero(rows[gap:, 0] == rows[:-gap, 0])
+        a.append(rows[same, 1])
+        b.append(rows[same + gap, 1])
+    for typical in range(TYPICAL):
+        far = np.flatnonzero(large & (np.arange(len(rows)) - begin > typical + NEIGHBOURS))
+        a.append(rows[begin[far] + typical, 1])
+        b.append(rows[far, 1])
+    return a, b, large[len(first):]
 
 
 def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (block, set_key): pairs of near neighbours within a
-    block (block null) and the members of blocks that this leaves unfinished."""
+    """From (block, set_key), sorted by block and with equal rows together: pairs to
+    compare first (block null) and the members of blocks that this leaves unfinished."""
     held = np.empty((0, 2), dtype=np.int64)
-    begun = None  # the last block of which rows were given before its end
+    first = held  # the first rows of a block of which rows were given before its end
     end = object()
     batches = iter(batches)
     while True:
         batch = next(batches, end)
         if batch is not end:
-            rows = np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-            held = np.concatenate([held, rows])
+            held = np.concatenate([held, np.column_stack([batch.column(i).to_numpy() for i in (0, 1)])])
         if not len(held):
             if batch is end:
                 return
@@ -141,24 +166,20 @@ def _neighbour_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         # The last block may go on in the next batch.
         cut = len(held) if batch is end else int(np.searchsorted(held[:, 0], held[-1, 0]))
         if batch is not end and len(held) - cut > 100_000:
-            # A very large block: its first neighbours are paired now, and a few
-            # rows stay to meet the next ones.
+            # A very large block: most of its rows are given now, and a few stay to
+            # meet the next ones.
             cut = len(held) - NEIGHBOURS - 1
         rows, held = held[:cut], held[cut:]
-        blocks, a, b = [], [], []
-        for gap in range(1, NEIGHBOURS + 1):
-            same = np.flatnonzero(rows[gap:, 0] == rows[:-gap, 0])
-            a.append(rows[same, 1])
-            b.append(rows[same + gap, 1])
+        if not len(rows):
+            continue
+        if len(first) and first[0, 0] != rows[0, 0]:
+            first = first[:0]
+        a, b, large = _pairs_of_blocks(rows, first)
+        if len(held) and held[0, 0] == rows[-1, 0]:
+            if not len(first) or first[0, 0] != held[0, 0]:
+                begin = int(np.searchsorted(rows[:, 0], held[0, 0]))
+                first = rows[begin:begin + NEIGHBOURS + 1]
         pairs = sum(map(len, a))
-        begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0]))) if len(rows) else []
-        lengths = np.diff(np.append(begins, len(rows))).astype(np.int64)
-        large = np.repeat(lengths > NEIGHBOURS + 1, lengths)
-        if begun is not None:
-            large |= rows[:, 0] == begun
-        if len(held) and len(rows) and held[0, 0] == rows[-1, 0]:
-            begun = held[0, 0]
-            large |= rows[:, 0] == begun
         blocks = pa.concat_arrays([pa.nulls(pairs, pa.int64()), pa.array(rows[large, 0], pa.int64())])
         yield pa.RecordBatch.from_arrays(
             [blocks, pa.array(np.concatenate([*a, rows[large, 1]]), pa.int64()),
@@ -244,7 +265,7 @@ def similar_documents(documents: DataFrame, size: int = 5, threshold: float = 0.
     # The blocks go straight into the shuffle: hashing the texts again is cheaper
     # than a table of all blocks.
     near = written(texts.select("text").mapInArrow(*_block_rows(size, threshold, _commonness(texts, size))).repartition("block")
-                   .sortWithinPartitions("block", "set_key")
+                   .sortWithinPartitions("block", "rarity", "set_key").select("block", "set_key")
                    .mapInArrow(_neighbour_rows, "block long, a long, b long"), "ngram_blocks")
 
     keys = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))

@@ -81,3 +81,13 @@ def test_last_rows_of_a_very_large_block_are_members():
         members = rows.filter(pc.equal(rows["block"], 7))["a"].to_pylist()
         assert sorted(members) == list(range(n))
         assert not pc.any(pc.equal(rows["block"], 8)).as_py()
+
+
+def test_every_row_of_a_large_block_meets_the_first_ones():
+    n = 250_000
+    keys = np.arange(n)[::-1]
+    batches = [pa.RecordBatch.from_arrays([pa.array(np.full(len(part), 7)), pa.array(part)], names=["block", "set_key"])
+               for part in np.split(keys, 25)]
+    rows = pa.Table.from_batches(_neighbour_rows(iter(batches))).filter(pc.field("block").is_null())
+    met = set(zip(rows["a"].to_pylist(), rows["b"].to_pylist()))
+    assert all((first, key) in met for first in keys[:2].tolist() for key in keys[2:].tolist())
