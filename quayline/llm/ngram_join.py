@@ -263,10 +263,12 @@ def similar_documents(documents: DataFrame, size: int = 5, threshold: float = 0.
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = written(texts.mapInArrow(*_key_rows(size)), "ngram_rows")
     # The blocks go straight into the shuffle: hashing the texts again is cheaper
-    # than a table of all blocks.
-    near = written(texts.select("text").mapInArrow(*_block_rows(size, threshold, _commonness(texts, size))).repartition("block")
-                   .sortWithinPartitions("block", "rarity", "set_key").select("block", "set_key")
-                   .mapInArrow(_neighbour_rows, "block long, a long, b long"), "ngram_blocks")
+    # than a table of all blocks.  Stating the number of partitions keeps Spark from
+    # merging them, so each task sorts few rows at a time.
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = texts.select("text").mapInArrow(*_block_rows(size, threshold, _commonness(texts, size)))
+    near = written(blocks.repartition(parts, "block").sortWithinPartitions("block", "rarity", "set_key")
+                   .select("block", "set_key").mapInArrow(_neighbour_rows, "block long, a long, b long"), "ngram_blocks")
 
     keys = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     paired = near.select(F.explode(F.array("a", "b")).alias("set_key")).where("set_key is not null").distinct()
