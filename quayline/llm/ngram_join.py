@@ -72,7 +72,7 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
         counts = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             for _, sets, _ in _grams_of_rows(batch.column(0), size):
-                counts += np.bincount((np.concatenate(sets) >> SLOT_SHIFT).astype(np.int64), minlength=SLOTS)
+                np.add.at(counts, (np.concatenate(sets) >> SLOT_SHIFT).astype(np.int64), 1)
         yield from _slot_rows(dict(enumerate(counts.reshape(-1, SLOTS_OF_ROW))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are hashed in pieces of about this many bytes, which bounds memory
 # however long a text or an Arrow batch is.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
