@@ -67,6 +67,12 @@ def recon_top_clients(spark: SparkSession, tables_dir: str, year: int = 2024,
     return rc.top_clients(rc.mismatches(new, old, rc.months_of_year(year)), k)
 
 
+def client_sales_to_date(spark: SparkSession, tables_dir: str, month: int = 202408) -> DataFrame:
+    """Each client's sales per product for the month, quarter and year to date,
+    next to the same months of the year before."""
+    return rc.sales_to_date(read_table(spark, tables_dir, "new_sales"), month)
+
+
 def flow_publication_gap(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
     """Keys whose flow total and published all-in quantity differ by >= 0.1."""
     return rc.publication_gap(read_table(spark, tables_dir, "new_sales"),
@@ -344,3 +350,13 @@ SELECT year_month, type, mismatch_rows, total_qty_diff,
        CAST(total_qty_diff / sum(total_qty_diff) OVER (PARTITION BY year_month) AS DOUBLE)
          AS qty_share
 FROM per_label""")
+
+CLIENT_SALES_TO_DATE_SQL = """
+WITH periods(period, start) AS (VALUES ('MTD', 202408), ('QTD', 202407), ('YTD', 202401))
+SELECT period, client_code, product_code,
+       sum(sales_qty) FILTER (WHERE year_month >= start) AS sales_qty,
+       sum(sales_qty) FILTER (WHERE year_month < start) AS last_year_qty
+FROM new_sales JOIN periods
+  ON year_month BETWEEN start AND 202408 OR year_month BETWEEN start - 100 AND 202308
+GROUP BY period, client_code, product_code
+"""

@@ -23,6 +23,7 @@ CASES = [
     (job.late_flow_report, job.LATE_FLOW_REPORT_SQL, False),
     (job.recon_recurring_mismatches, job.RECON_RECURRING_MISMATCHES_SQL, False),
     (job.recon_label_shares, job.RECON_LABEL_SHARES_SQL, False),
+    (job.client_sales_to_date, job.CLIENT_SALES_TO_DATE_SQL, False),
 ]
 
 
@@ -156,3 +157,17 @@ def test_recurring_months_with_gaps(spark):
                                         "qty_diff decimal(19,4)")
     got = sorted(map(tuple, rc.recurring_mismatches(table).collect()))
     assert got == [(1, 7, 202401, 202402, 2, 3, D("4.5")), (1, 7, 202410, 202412, 3, 3, D("4.5"))]
+
+
+def test_sales_to_date_periods(spark):
+    rows = [(202402, 1, 7, D("1")), (202403, 1, 7, D("2")), (202404, 1, 7, D("4")), (202405, 1, 7, D("8")),
+            (202405, 1, 7, D("8")), (202304, 1, 7, D("16")), (202306, 1, 7, D("32")), (202312, 1, 7, D("64")),
+            (202405, 2, 7, None), (202301, None, 7, D("5")), (None, 1, 7, D("9")), (202205, 3, 7, D("9"))]
+    sales = spark.createDataFrame(rows, "year_month int, client_code long, product_code int, sales_qty decimal(18,4)")
+    got = {(r.period, r.client_code): (r.sales_qty, r.last_year_qty) for r in rc.sales_to_date(sales, 202405).collect()}
+    assert got == {("MTD", 1): (16, None), ("QTD", 1): (20, 16), ("YTD", 1): (23, 16),
+                   ("MTD", 2): (None, None), ("QTD", 2): (None, None), ("YTD", 2): (None, None),
+                   ("YTD", None): (None, 5)}
+    january = {(r.period, r.client_code): r.last_year_qty for r in rc.sales_to_date(sales, 202401).collect()}
+    assert january == {(p, None): 5 for p in ("MTD", "QTD", "YTD")}
+    assert rc.sales_to_date(sales.limit(0), 202405).collect() == []
