@@ -174,3 +174,7 @@ def test_option_labels_may_hold_commas(spark):
             "[{key: 1, value: one, subOptionList: []}, {key: 2, value: two, or more, subOptionList: []}]}")
     row = spark.createDataFrame([(text,)], "t string").select(recover_option_label("t", "C1")).first()
     assert row[0] == "two, or more"
+
+
+def test_flattened_text_is_split_once_per_label(spark):
+    assert str(recover_option_label("t", "C1")).count("split(") == 1
