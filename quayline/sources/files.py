@@ -70,13 +70,17 @@ def stream_records(pieces: Iterable[str], quote: str = '"', escape: str | None =
         yield last.removesuffix("\r")
 
 
+def located(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of the file at ``path``, as Spark names it, and its name there."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(quote_url(path, safe=":/@"))
+
+
 @contextmanager
 def opened(path: str) -> Iterator[BinaryIO]:
     """A seekable stream of the file at ``path``, as Spark names it."""
-    if path.startswith("file:"):
-        store, name = fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    else:
-        store, name = fs.FileSystem.from_uri(quote_url(path, safe=":/@"))
+    store, name = located(path)
     with store.open_input_file(name) as stream:
         yield stream
 

@@ -6,6 +6,7 @@ import glob
 import gzip
 import json
 import os
+import zlib
 from collections import Counter
 
 import pytest
@@ -85,6 +86,20 @@ def test_snapshot_and_unload(spark, data_root):
         assert fh.readline().strip().split("|")[0] == "year_month"
 
 
+def test_gzip_rows_are_compressed_by_all_tasks(spark, scratch):
+    path = export.write_single_gzip(spark, spark.range(0, 100, 1, 4).selectExpr("id", "'a|b' AS t"), scratch, "rows")
+    with gzip.open(path, "rt") as fh:
+        head, *rows = fh.read().splitlines()
+    assert head == "id|t" and sorted(rows) == sorted(f'{i}|"a|b"' for i in range(100))
+    with open(path, "rb") as fh:
+        data, members = fh.read(), 0
+    while data:
+        member = zlib.decompressobj(31)
+        member.decompress(data)
+        data, members = member.unused_data, members + 1
+    assert members == 5  # the header and four tasks' rows
+
+
 def test_json_chunks_round_trip(spark, data_root):
     tables = f"{data_root}/odd"
     got = exports.json_chunk_landing(spark, tables, max_records=50)
