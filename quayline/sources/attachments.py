@@ -29,9 +29,13 @@ class Fetcher(Protocol):
 
 
 def _put(store: fs.FileSystem, path: str, data: bytes) -> None:
-    store.create_dir(path.rsplit("/", 1)[0], recursive=True)
     part = f"{path}.part-{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
+    try:
+        out = store.open_output_stream(part)
+    except FileNotFoundError:  # the first object of its folder
+        store.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        out = store.open_output_stream(part)
+    with out:
         out.write(data)
     store.move(part, path)
 
@@ -40,12 +44,14 @@ def _fetched(store: fs.FileSystem, base: str, fetcher: Fetcher, url: str, keys:
     """Fetch ``url`` unless that was done before, put it under ``keys``; its size."""
     kept = f"{base}/fetched/{hashlib.sha256(url.encode()).hexdigest()}"
     if store.get_file_info(kept).type == fs.FileType.NotFound:
-        _put(store, kept, fetcher.fetch(url))
-    size = store.get_file_info(kept).size
-    for key in keys:
+        data = fetcher.fetch(url)
+        _put(store, kept, data)
+    else:
         with store.open_input_file(kept) as stream:
-            _put(store, f"{base}/{key}", stream.read())
-    return size
+            data = stream.read()
+    for key in keys:
+        _put(store, f"{base}/{key}", data)
+    return len(data)
 
 
 def _fetch_all(fetcher: Fetcher, store_root: str):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyarrow import fs
+
 from quayline.functions import text
 from quayline.operators import conform
 from quayline.sources import attachments, inbound
@@ -71,6 +73,21 @@ def test_each_url_is_fetched_once_for_all_its_keys(spark, scratch):
             assert stream.read() == b"oneoneone"
 
 
+def test_a_fetched_object_is_not_read_back(scratch):
+    class Store:
+        def __init__(self):
+            self.files, self.reads = fs.LocalFileSystem(), 0
+
+        def __getattr__(self, name):
+            self.reads += name == "open_input_file"
+            return getattr(self.files, name)
+
+    store = Store()
+    os.mkdir(f"{scratch}/log")
+    fetched = attachments._fetched(store, f"{scratch}/store", _Recordings(f"{scratch}/log"), "one", ["a/1.mp3", "b/1.mp3"])
+    assert fetched == os.path.getsize(f"{scratch}/store/b/1.mp3") == 9 and store.reads == 0
+
+
 def test_copy_files_byte_exact_and_idempotent(spark, scratch):
     os.makedirs(os.path.join(scratch, "in", "in"))
     with open(os.path.join(scratch, "in", "in", "comments_00001_20240101.csv"), "wb") as fh:
