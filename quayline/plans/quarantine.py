@@ -63,8 +63,7 @@ def reprocess(spark: SparkSession, enriched_path: str, quarantine_path: str, rep
     there = read_if_present(spark, enriched_path, "sys_record_id string")
     if there is not None:
         returned = returned.join(there, "sys_record_id", "left_anti")
-    returned.select(*comment_lake.ENRICHED_COLUMNS).hint("rebalance", "load_id") \
-        .write.mode("append").partitionBy("load_id").parquet(enriched_path)
+    lake.write_by(returned.select(*comment_lake.ENRICHED_COLUMNS), enriched_path, "load_id")
     left = lake.write_loads(checked.where(F.size("failed_rules") > 0), quarantine_path)
     loads = {r.load_id for r in passing.select("load_id").distinct().collect()}
     lake.clear_loads(spark, quarantine_path, loads - left)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from quayline.context import RunContext
 from quayline.plans import comment_lake, quarantine
+from quayline.sinks import lake
 from tests.oracle import assert_same_rows, duck
 
 
@@ -38,3 +39,16 @@ def test_repaired_rows_move_once(spark, scratch):
     assert held == [("4", ("created_at_format", "status_set")), ("5.", ("id_digits", "created_at_format")),
                     ("None", ("id_digits",))]
     assert again() == (enriched, held)
+
+
+def test_many_loads_are_emptied_together(spark, scratch):
+    layer, loads = f"{scratch}/layer", {f"202401010000{i}" for i in range(10, 40)}
+    lake.write_load_partitions(spark.createDataFrame([(load, "a") for load in [*loads, "kept"]], "load_id string, v string"), layer)
+    spark.sparkContext.setJobGroup(scratch, "emptying loads")
+    lake.clear_loads(spark, layer, loads | {"20250101000000"})
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    spark.sparkContext.setJobGroup("", "")
+    assert [tuple(r) for r in spark.read.parquet(layer).collect()] == [("a", "kept")]
+    assert len(jobs) < 10
+    lake.clear_loads(spark, layer, {"kept"})
+    assert spark.read.parquet(layer).columns == ["v", "load_id"] and spark.read.parquet(layer).count() == 0
