@@ -50,8 +50,7 @@ def enriched_layer_stream(raw: DataFrame, root: str, checkpoint: str, rules: Seq
         checked = quality.with_failures(conform.enrich(fresh, primary_keys, ctx), rules)
         side = F.when(F.size("failed_rules") == 0, ENRICHED).otherwise(QUARANTINE)
         rows = f"{root}/rows/batch_id={batch_id}"
-        checked.withColumn("layer", side).hint("rebalance", "layer", "load_id") \
-            .write.mode("overwrite").partitionBy("layer", "load_id").parquet(rows)
+        lake.write_by(checked.withColumn("layer", side), rows, "layer", "load_id", mode="overwrite")
         written = spark.read.schema("source_file string, layer string, load_id string").parquet(rows)
         written.groupBy("source_file", "load_id").agg(
             F.count_if(F.col("layer") == ENRICHED).alias("enriched"),

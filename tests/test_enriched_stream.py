@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,14 @@ def test_redelivered_files_and_a_stop_midway(spark, scratch):
     assert len(set(ids)) == 4
     bad = enriched.layer(spark, f"{scratch}/out", enriched.QUARANTINE, COLUMNS).collect()
     assert all(r.failed_rules == ["digits"] for r in bad)
+
+
+def test_small_loads_are_written_by_several_tasks(spark, scratch):
+    rows = [(str(i), f"file-{i}", f"L{i}") for i in range(100)]
+    spark.createDataFrame(rows, "id string, source_file string, load_id string").coalesce(1).write.parquet(f"{scratch}/in/a")
+    stream = jobs.file_stream(spark, f"{scratch}/in/*", spark.read.parquet(f"{scratch}/in/a").schema)
+    jobs.run_until_caught_up(enriched.enriched_layer_stream(
+        stream, f"{scratch}/out", f"{scratch}/checkpoint", [quality.matches("digits", "id", "^[0-9]+$")], ["id"],
+        RunContext(job_name="test")))
+    files = glob.glob(f"{scratch}/out/rows/*/*/*/part-*.parquet")
+    assert len(files) == 100 and len({path.rsplit("/part-", 1)[1][:5] for path in files}) > 1
