@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from quayline.context import RunContext
 from quayline.operators import quality
 from quayline.plans import comment_lake, comment_run
+from quayline.sinks import lake
 
 
 def test_faults_are_found_among_many_loads():
@@ -65,3 +68,10 @@ def test_broken_loads_leave_no_rows_and_the_others_finish(spark, scratch):
     land("20240101000005", "late", columns=comment_lake.COMMENT_COLUMNS[:3])  # delivered again, now broken
     assert run()["5", "raw"] == ("failed", 1, 0, True)
     assert not spark.read.parquet(f"{scratch}/enriched").where("load_id = 20240101000005").count()
+
+
+def test_small_loads_are_written_by_several_tasks(spark, scratch):
+    rows = [(str(i), f"L{i}") for i in range(100)]
+    lake.write_load_partitions(spark.createDataFrame(rows, "id string, load_id string"), f"{scratch}/raw")
+    files = glob.glob(f"{scratch}/raw/*/part-*.parquet")
+    assert len(files) == 100 and len({path.rsplit("/part-", 1)[1][:5] for path in files}) > 1
