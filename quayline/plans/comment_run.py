@@ -22,6 +22,7 @@ from quayline.operators import conform, quality
 from quayline.plans import comment_lake
 from quayline.sinks import lake
 from quayline.sources.files import listed, opened
+from quayline.sources.lake import listed_together
 
 LOG = "load_id string, layer string, status string, rows_in long, rows_out long, error string"
 
@@ -67,7 +68,7 @@ def run_comment_loads(spark: SparkSession, landing: str, root: str, ctx: RunCont
                       rules: Sequence[quality.Rule] | None = None) -> DataFrame:
     """Take every load under ``landing`` (``load_id=<stamp>`` folders of Parquet files)
     through the layers under ``root``: ``raw``, ``enriched`` with ``quarantine``, and
-    ``model``.
+    ``model``.  The first three are partitioned by the loads' day.
 
     Returns the rows it appends to ``<root>/log``: per load and layer the status, the
     rows the layer received and wrote, and the error of a failed one.  A load that
@@ -84,21 +85,20 @@ def run_comment_loads(spark: SparkSession, landing: str, root: str, ctx: RunCont
                                       for names in ([*columns, "file_path", "load_id"], comment_lake.ENRICHED_COLUMNS))
     paths = {name: f"{root}/{name}" for name in ("raw", "enriched", "quarantine", "model")}
 
-    def of_loads(path: str, schema: T.StructType, loads: list[str]) -> DataFrame:
-        return spark.read.schema(schema).parquet(path).where(F.col("load_id").isin(loads))
-
     def to_raw(loads: list[str]) -> None:
-        lake.write_load_partitions(conform.landed_to_raw(
-            of_loads(landing, landed_schema, loads), columns, columns), paths["raw"])
+        with listed_together(spark):
+            landed = spark.read.schema(landed_schema).parquet(landing).where(F.col("load_id").isin(loads))
+        lake.replace_loads(conform.landed_to_raw(landed, columns, columns), paths["raw"], loads)
 
     def to_enriched(loads: list[str]) -> None:
-        comment_lake.run_raw_to_enriched(spark, of_loads(paths["raw"], comment_lake.RAW_SCHEMA, loads), paths["enriched"],
-                                         paths["quarantine"], f"{root}/audit", ["id"], ctx, rules)
+        comment_lake.run_raw_to_enriched(
+            spark, lake.read_loads(spark, paths["raw"], comment_lake.RAW_SCHEMA, loads), paths["enriched"],
+            paths["quarantine"], f"{root}/audit", ["id"], ctx, rules, loads)
 
     def to_model(loads: list[str]) -> None:
         comment_lake.apply_loads_to_model(
             comment_lake.model_table(spark, paths["model"]),
-            comment_lake.model_rows(of_loads(paths["enriched"], enriched_schema, loads), ctx))
+            comment_lake.model_rows(lake.read_loads(spark, paths["enriched"], enriched_schema, loads), ctx))
 
     log, rows = [], {load: count for load, (_, count) in found.items()}
     for name, work in (("raw", to_raw), ("enriched", to_enriched), ("model", to_model)):
@@ -110,7 +110,7 @@ def run_comment_loads(spark: SparkSession, landing: str, root: str, ctx: RunCont
         log += [(load, name, "failed" if load in broken else "succeeded" if count else "skipped",
                  count, written.get(load, 0), broken.get(load)) for load, count in rows.items()]
         for side in {"raw": ("raw", "enriched", "quarantine"), "enriched": ("enriched", "quarantine")}.get(name, ()):
-            lake.clear_loads(spark, paths[side], set(broken))
+            lake.remove_loads(spark, paths[side], broken)
         rows, broken = {load: written.get(load, 0) for load in rows}, {}
     spark.createDataFrame(log, LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
     return spark.createDataFrame(log, LOG)

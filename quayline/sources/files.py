@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayline.sources.lake import listed_together
+
 # Marks a quoted empty field while parsing, so it stays '' rather than NULL.
 _EMPTY_MARK = "\u0001"
 # Files are read in pieces of this size and leave the task in frames of this many rows.
@@ -105,7 +107,8 @@ def listed(spark: SparkSession, path: str, path_glob: str | None) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    return reader.load(path).select("path")
+    with listed_together(spark):
+        return reader.load(path).select("path")
 
 
 def _csv_options(sep: str, quote: str, escape: str | None, extra: dict | None = None) -> dict:

@@ -70,6 +70,34 @@ def test_broken_loads_leave_no_rows_and_the_others_finish(spark, scratch):
     assert not spark.read.parquet(f"{scratch}/enriched").where("load_id = 20240101000005").count()
 
 
+def test_small_loads_of_a_day_share_files(spark, scratch):
+    loads = [f"202401{day:02}{hour:02}0000" for day in (1, 2) for hour in range(20)]
+    rows = spark.createDataFrame([(load, f"in/{load}/f.csv") for load in loads], "load_id string, file_path string")
+    lake.write_by(rows.select("*", *(
+        F.lit("2024-01-01 00:00:00" if c.endswith("_at") else "1").alias(c) for c in comment_lake.COMMENT_COLUMNS)),
+        f"{scratch}/landing", "load_id")
+    log = comment_run.run_comment_loads(spark, f"{scratch}/landing", scratch, RunContext(job_name="test"))
+    assert log.where("status = 'succeeded' AND rows_out = 1").count() == 3 * len(loads)
+    for layer in ("raw", "enriched"):
+        assert len(glob.glob(f"{scratch}/{layer}/*/part-*.parquet")) == 2
+
+
+def test_loads_are_replaced_within_their_day(spark, scratch):
+    def rows(**texts):
+        return spark.createDataFrame([(f"20240101{k[1:]}", v) for k, v in texts.items()], "load_id string, text string")
+
+    def held():
+        return sorted((r.load_id[8:], r.text) for r in spark.read.parquet(f"{scratch}/raw").collect())
+
+    lake.replace_loads(rows(_01="a", _02="b", _03="c"), f"{scratch}/raw", ["2024010101", "2024010102", "2024010103"])
+    lake.replace_loads(rows(_02="new"), f"{scratch}/raw", ["2024010102", "2024010103"])
+    assert held() == [("01", "a"), ("02", "new")]
+    lake.remove_loads(spark, f"{scratch}/raw", {"2024010101": "broken", "2024010109": "never there"})
+    assert held() == [("02", "new")]
+    lake.remove_loads(spark, f"{scratch}/raw", ["2024010102"])
+    assert held() == []
+
+
 def test_small_loads_are_written_by_several_tasks(spark, scratch):
     rows = [(str(i), f"L{i}") for i in range(100)]
     lake.write_load_partitions(spark.createDataFrame(rows, "id string, load_id string"), f"{scratch}/raw")
